@@ -393,3 +393,8 @@ SELECT product_id, product_name, price_text, price, supplier_id, supplier_name,
 """
 
 CUSTOMER_RECORDS_SQL = "SELECT DISTINCT customer_id, customer_name, gender FROM customer_master"
+
+REJECTS_PER_ARRIVAL_DAY_SQL = STAR_STEPS + """
+SELECT CAST(arrived_at AS DATE) AS arrival_day, reason AS reject_reason, count(*) AS lines
+FROM val WHERE reason IS NOT NULL GROUP BY ALL
+"""
