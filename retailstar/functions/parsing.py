@@ -15,6 +15,8 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DATE_TIME_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
 # A final space and AM or PM in any case, which is dropped without changing the hour.
 MERIDIEM_SUFFIX = r"(?i) (AM|PM)$"
+# Parse pattern of the shape above; one letter accepts one or two digits.
+DATE_TIME_PATTERN = "yyyy-M-d H:m:s"
 # Everything but the digits and the point is deleted from a price text.
 NOT_PRICE_CHARS = r"[^0-9.]"
 
@@ -48,17 +50,15 @@ def parse_order_date(c: Column | str) -> Column:
     """Order date text to a zoneless timestamp, null when it is not a real one.
 
     An AM/PM marker is dropped and the hour kept as written, so
-    ``03:04:05 PM`` is 03:04:05.  Impossible dates such as February 30, hour
-    25, other separators or trailing text give null.
+    ``03:04:05 PM`` is 03:04:05.  The text must have the exact shape
+    year-month-day hour:minute:second (four-digit year, one or two digits
+    elsewhere); impossible dates such as February 30 or hour 25 give null.
+    The session runs in UTC (see :func:`retailstar.session.prepare_session`),
+    so reading the wall-clock time through a session timestamp loses nothing.
     """
     t = strip_meridiem(c)
-    ok = t.rlike(DATE_TIME_TEXT)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, DATE_TIME_TEXT, i).cast("int")
-
-    return F.when(ok, F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5),
-                                               part(6)))
+    return F.when(t.rlike(DATE_TIME_TEXT),
+                  F.try_to_timestamp(t, F.lit(DATE_TIME_PATTERN)).cast("timestamp_ntz"))
 
 
 def price_digits(c: Column | str) -> Column:

@@ -134,6 +134,35 @@ def _loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return wh
 
 
+_STORED: dict[tuple, Warehouse] = {}
+
+
+def _input_signature(spark: SparkSession, folder: str) -> tuple:
+    """Length and modification time of each input file, to notice changed inputs."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    sig = [spark.sparkContext.applicationId, folder]
+    for name in ("txn_feed", "product_master", "customer_master"):
+        p = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+        st = p.getFileSystem(conf).getContentSummary(p)
+        mt = p.getFileSystem(conf).getFileStatus(p).getModificationTime()
+        sig += [st.getLength(), mt]
+    return tuple(sig)
+
+
+def stored_star(spark: SparkSession, folder: str) -> "_StoredStar":
+    """The star of ``folder`` loaded into a warehouse once per session and input state.
+
+    Reports and integrity checks read the stored tables, as they would in a
+    running warehouse, instead of re-validating the feed on every call.
+    """
+    key = _input_signature(spark, folder)
+    wh = _STORED.get(key)
+    if wh is None:
+        wh = _STORED[key] = _loaded_warehouse(spark, folder)
+    return _StoredStar(wh)
+
+
 def _two_step_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """Load lines landing before the cutoff, then the rest as a second batch."""
     i = _inputs(spark, folder)
@@ -191,7 +220,7 @@ def rebuild_star_from_scratch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
-    return _sj(_star(spark, folder)).drop("customer_id")
+    return _sj(stored_star(spark, folder)).drop("customer_id")
 
 
 def calendar_attributes(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,64 +250,64 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- integrity of the stored star ------------------------------------------------
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return primary_key_violations(_loaded_warehouse(spark, folder))
+    return primary_key_violations(stored_star(spark, folder).warehouse)
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return foreign_key_violations(_loaded_warehouse(spark, folder))
+    return foreign_key_violations(stored_star(spark, folder).warehouse)
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    return not_null_violations(_loaded_warehouse(spark, folder))
+    return not_null_violations(stored_star(spark, folder).warehouse)
 
 
 def star_integrity_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return integrity_summary(_loaded_warehouse(spark, folder))
+    return integrity_summary(stored_star(spark, folder).warehouse)
 
 
 def stored_column_limits(spark: SparkSession, folder: str) -> DataFrame:
-    return column_limit_violations(_loaded_warehouse(spark, folder))
+    return column_limit_violations(stored_star(spark, folder).warehouse)
 
 
 # -- reports ---------------------------------------------------------------------------
 def report_top_product_months(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_product_months(_sj(_star(spark, folder)), REPORT_YEAR)
+    return reports.top_product_months(_sj(stored_star(spark, folder)), REPORT_YEAR)
 
 
 def report_top_product_months_sat_sun(spark: SparkSession, folder: str) -> DataFrame:
     from retailstar.functions.calendar import SATURDAY_SUNDAY
-    return reports.top_product_months(_sj(_star(spark, folder)), REPORT_YEAR,
+    return reports.top_product_months(_sj(stored_star(spark, folder)), REPORT_YEAR,
                                       weekend_days=SATURDAY_SUNDAY)
 
 
 def report_store_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.store_quarter(_sj(_star(spark, folder)), REPORT_YEAR)
+    return reports.store_quarter(_sj(stored_star(spark, folder)), REPORT_YEAR)
 
 
 def report_supplier_contribution(spark: SparkSession, folder: str) -> DataFrame:
-    star = _star(spark, folder)
+    star = stored_star(spark, folder)
     return reports.supplier_contribution(star.fact_sales, star.dim_product)
 
 
 def report_seasonal(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.seasonal(_sj(_star(spark, folder)))
+    return reports.seasonal(_sj(stored_star(spark, folder)))
 
 
 def report_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_rollup(_sj(_star(spark, folder)))
+    return reports.revenue_rollup(_sj(stored_star(spark, folder)))
 
 
 def report_half_year(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.half_year(_sj(_star(spark, folder)))
+    return reports.half_year(_sj(stored_star(spark, folder)))
 
 
 def report_store_quarterly(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.store_quarterly(_sj(_star(spark, folder)))
+    return reports.store_quarterly(_sj(stored_star(spark, folder)))
 
 
 def store_quarterly_view(spark: SparkSession, folder: str) -> DataFrame:
     """Define the quarterly view over a stored star and read it back."""
-    wh = _loaded_warehouse(spark, folder)
+    wh = stored_star(spark, folder).warehouse
     names = wh.register_tables(prefix=f"wh_{wh.generation}_")
     reports.register_store_quarterly_view(spark, names["fact_sales"], names["dim_product"],
                                           names["dim_time"])
@@ -286,17 +315,17 @@ def store_quarterly_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revaluation_gap(spark: SparkSession, folder: str) -> DataFrame:
-    star = _star(spark, folder)
+    star = stored_star(spark, folder)
     return reports.revaluation_gap(star.fact_sales, star.dim_product)
 
 
 def daily_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    star = _star(spark, folder)
+    star = stored_star(spark, folder)
     return reports.daily_store_revenue(star.fact_sales, star.dim_product)
 
 
 def approx_distinct_customers_per_store(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_distinct_customers_per_store(_sj(_star(spark, folder)))
+    return reports.approx_distinct_customers_per_store(_sj(stored_star(spark, folder)))
 
 
 REPORTS = {
@@ -344,6 +373,7 @@ class _StoredStar:
     """Star tables read back from a warehouse, shaped like :class:`Star`."""
 
     def __init__(self, wh: Warehouse):
+        self.warehouse = wh
         self.fact_sales = wh.fact_sales().select(*FACT_COLUMNS)
         self.dim_product = wh.dim_product()
         self.dim_time = wh.dim_time()

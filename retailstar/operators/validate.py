@@ -64,13 +64,15 @@ def enrich(lines: DataFrame, product_master: DataFrame, customer_master: DataFra
                 & (F.col("valid_to").isNull() | (F.col("arrived_at") < F.col("valid_to"))))
 
     spread = ["src_file", "src_line"]
+    # The raw master row counts bound the lookups' sizes from above.
     with_product = lookup_join(lines, deliveries, "product_id", "left", condition=in_force,
-                               salt_on=spread, broadcast_rows=broadcast_rows)
+                               salt_on=spread, broadcast_rows=broadcast_rows,
+                               right_rows=product_master.count())
     customers = customer_lookup(customer_master).select(
         "customer_id", F.lit(True).alias("customer_found"),
         F.col("usable").alias("customer_usable"), "customer_name", "gender")
     enriched = lookup_join(with_product, customers, "customer_id", "left", salt_on=spread,
-                           broadcast_rows=broadcast_rows)
+                           broadcast_rows=broadcast_rows, right_rows=customer_master.count())
     return enriched.drop("valid_from", "valid_to")
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from retailstar.functions.calendar import calendar_parts
 from retailstar.operators.joins import DEFAULT_BROADCAST_ROWS
 from retailstar.operators.latest import latest_per_key
-from retailstar.operators.validate import validate
+from retailstar.operators.validate import check_lines, resolve_duplicates
 from retailstar.schemas import (DIM_CUSTOMER_COLUMNS, DIM_PRODUCT_COLUMNS, DIM_TIME_COLUMNS,
                                 FACT_COLUMNS)
 from retailstar.sources.feed import ARRIVAL_ORDER, data_lines, read_feed
@@ -114,11 +114,15 @@ def validated_lines(feed: DataFrame, product_master: DataFrame, customer_master:
     """Validate distinct data lines of ``feed``; optionally checkpoint the result.
 
     The validated lines feed five outputs, so by default they are written once
-    to the shared checkpoint folder instead of being recomputed per output.
+    to the shared checkpoint folder instead of being recomputed per output;
+    the checked lines are written before duplicate orders are resolved, since
+    that step reads them twice (a grouped minimum and a join back).
     """
-    v = validate(data_lines(feed), product_master, customer_master, stored_orders,
-                 broadcast_rows)
-    return v.checkpoint(eager=True) if materialize else v
+    checked = check_lines(data_lines(feed), product_master, customer_master, broadcast_rows)
+    if not materialize:
+        return resolve_duplicates(checked, stored_orders)
+    checked = checked.checkpoint(eager=True)
+    return resolve_duplicates(checked, stored_orders).checkpoint(eager=True)
 
 
 def star_from_inputs(feed: DataFrame, product_master: DataFrame, customer_master: DataFrame,

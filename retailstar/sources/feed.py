@@ -45,8 +45,14 @@ def stream_feed(spark: SparkSession, landing_dir: str,
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
-    """One row per landed line: repeats of ``(src_file, src_line)`` are exact copies."""
-    return feed.dropDuplicates(list(LINE_KEY))
+    """One row per landed line.
+
+    Repeats of ``(src_file, src_line)`` are exact copies, so a plain distinct
+    is the same as keeping one row per line key; it runs as a hash aggregate
+    with map-side combining, where keeping the first row per key would need a
+    sort-based aggregate.
+    """
+    return feed.distinct()
 
 
 def is_header(prefix: str = "") -> Column:

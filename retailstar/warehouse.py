@@ -41,7 +41,7 @@ from retailstar.plans.star import (LINEAGE, customer_rows, fact_rows, product_ro
                                    reject_rows, time_rows, with_calendar)
 from retailstar.schemas import (DIM_CUSTOMER_COLUMNS, DIM_PRODUCT_COLUMNS, DIM_TIME_COLUMNS,
                                 FACT_COLUMNS)
-from retailstar.sources.feed import LINE_KEY, data_lines, distinct_lines, is_blank, is_header
+from retailstar.sources.feed import LINE_KEY, data_lines, is_blank, is_header
 
 _LINEAGE_FIELDS = [T.StructField("arrived_at", T.TimestampNTZType()),
                    T.StructField("src_file", T.StringType()),
@@ -195,39 +195,54 @@ class Warehouse:
     def _other_batches(self, name: str, batch_id: int) -> DataFrame:
         return self.raw(name).where(F.col("batch_id") != F.lit(batch_id))
 
+    def _stage(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Write a batch's intermediate once and read it back, cutting its lineage."""
+        path = f"{self.root}/_staging/{name}"
+        (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").partitionBy("batch_id").parquet(path))
+        return (self.spark.read.parquet(path).where(F.col("batch_id") == F.lit(batch_id))
+                .drop("batch_id"))
+
     def load_batch(self, feed: DataFrame, product_master: DataFrame,
                    customer_master: DataFrame, batch_id: int,
                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> dict:
         """Validate and load one batch of landed lines; returns its counts.
 
-        Steps: skip lines earlier batches processed; validate; write the
-        validated lines to staging; resolve duplicate orders against stored
-        facts of other batches; write rejects, the three dimensions and then
-        the facts, each into the batch's own partition; record the counts.
+        Steps: collapse copies of a line; mark lines that earlier batches
+        already processed (they are skipped) and header or blank lines (they
+        are ignored); validate the rest against the masters; resolve duplicate
+        orders against stored facts of other batches; write rejects, the three
+        dimensions and then the facts, each into the batch's own partition;
+        record the counts.  Each intermediate is staged once under the
+        warehouse, so no step recomputes another.
         """
-        spark = self.spark
         batch_id = int(batch_id)
-        lines = distinct_lines(feed)
+        lines = feed.groupBy(*LINE_KEY).agg(
+            F.count(F.lit(1)).alias("copies"),
+            *[F.first(c).alias(c) for c in feed.columns if c not in LINE_KEY])
         files = lines.select("src_file").distinct()
         processed = (self._other_batches("fact_sales", batch_id).select(*LINE_KEY)
                      .unionByName(self._other_batches("rejects", batch_id).select(*LINE_KEY))
-                     .join(files, "src_file", "left_semi"))
-        fresh = lines.join(processed, list(LINE_KEY), "left_anti")
-        checked = check_lines(data_lines(fresh, deduplicate=False), product_master,
-                              customer_master, broadcast_rows)
-        staging = f"{self.root}/_staging"
-        (checked.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(staging))
-        staged = spark.read.parquet(staging).where(F.col("batch_id") == batch_id).drop("batch_id")
-
-        bounds = staged.where(F.col("reason").isNull()).agg(
+                     .join(files, "src_file", "left_semi")
+                     .distinct().withColumn("done", F.lit(True)))
+        marked = (lines.join(processed, list(LINE_KEY), "left")
+                  .withColumn("skipped", F.col("done").isNotNull())
+                  .withColumn("ignored", is_header() | is_blank())
+                  .drop("done"))
+        marked = self._stage(marked, "lines", batch_id)
+
+        fresh = marked.where(~F.col("skipped") & ~F.col("ignored")).drop(
+            "copies", "skipped", "ignored")
+        checked = self._stage(check_lines(data_lines(fresh, deduplicate=False), product_master,
+                                          customer_master, broadcast_rows), "checked", batch_id)
+        bounds = checked.where(F.col("reason").isNull()).agg(
             F.min("order_id").alias("lo"), F.max("order_id").alias("hi")).collect()[0]
         stored = None
         if bounds["lo"] is not None:
             stored = (self._other_batches("fact_sales", batch_id)
                       .where(F.col("order_id").between(bounds["lo"], bounds["hi"]))
                       .select("order_id"))
-        final = resolve_duplicates(staged, stored)
+        final = self._stage(resolve_duplicates(checked, stored), "final", batch_id)
 
         def write(df: DataFrame, name: str, sort: str | None = None) -> None:
             out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -242,27 +257,18 @@ class Warehouse:
         write(time_rows(final), "dim_time")
         write(fact_rows(final), "fact_sales", sort="order_id")
 
-        counts = feed.agg(F.count(F.lit(1)).alias("rows_read")).collect()[0].asDict()
-        line_counts = lines.agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum((is_header() | is_blank()).cast("long")).alias("ignored_all")).collect()[0]
-        fresh_ignored = fresh.agg(
-            F.count(F.lit(1)).alias("fresh"),
-            F.sum((is_header() | is_blank()).cast("long")).alias("ignored")).collect()[0]
-        outcome = final.agg(
+        c = marked.agg(
+            F.sum("copies").alias("rows_read"), F.count(F.lit(1)).alias("lines"),
+            F.sum(F.col("skipped").cast("long")).alias("skipped"),
+            F.sum((~F.col("skipped") & F.col("ignored")).cast("long")).alias("ignored"),
+        ).collect()[0]
+        o = final.agg(
             F.sum(F.col("reason").isNotNull().cast("long")).alias("rejected"),
             F.sum(F.col("reason").isNull().cast("long")).alias("loaded")).collect()[0]
-        audit = {
-            "rows_read": int(counts["rows_read"]),
-            "lines": int(line_counts["lines"]),
-            "skipped": int(line_counts["lines"]) - int(fresh_ignored["fresh"]),
-            "ignored": int(fresh_ignored["ignored"] or 0),
-            "rejected": int(outcome["rejected"] or 0),
-            "loaded": int(outcome["loaded"] or 0),
-        }
+        audit = {k: int(v or 0) for k, v in {**c.asDict(), **o.asDict()}.items()}
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         row = [(*[audit[k] for k in ("rows_read", "lines", "skipped", "ignored", "rejected",
                                       "loaded")], now, batch_id)]
-        (spark.createDataFrame(row, TABLE_SCHEMAS["load_audit"]).coalesce(1)
+        (self.spark.createDataFrame(row, TABLE_SCHEMAS["load_audit"]).coalesce(1)
          .write.mode("overwrite").partitionBy("batch_id").parquet(self.path("load_audit")))
         return {"batch_id": batch_id, **audit}

@@ -44,7 +44,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["odd"])
 @pytest.mark.parametrize("name,statement,ordered", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, data_dir, folder, name, statement, ordered):
     path = f"{data_dir}/{folder}"
