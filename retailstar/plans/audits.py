@@ -146,9 +146,7 @@ def line_outcomes(feed: DataFrame, validated: DataFrame) -> DataFrame:
     Keeps ``copies`` (landed rows of the line) so raw row counts can be
     reconciled too.
     """
-    lines = feed.groupBy(*LINE_KEY).agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.first(c).alias(c) for c in (*FEED_FIELDS, "extra")])
+    lines = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("copies"))
     lines = lines.select(*LINE_KEY, "copies",
                          (is_header() | is_blank()).alias("ignored"))
     v = validated.select(*LINE_KEY, "reason", "quantity", "sale")

@@ -217,9 +217,9 @@ class Warehouse:
         warehouse, so no step recomputes another.
         """
         batch_id = int(batch_id)
-        lines = feed.groupBy(*LINE_KEY).agg(
-            F.count(F.lit(1)).alias("copies"),
-            *[F.first(c).alias(c) for c in feed.columns if c not in LINE_KEY])
+        # Copies of a line are equal in every column: grouping on all of them is a
+        # hash aggregate with map-side combining.
+        lines = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("copies"))
         files = lines.select("src_file").distinct()
         processed = (self._other_batches("fact_sales", batch_id).select(*LINE_KEY)
                      .unionByName(self._other_batches("rejects", batch_id).select(*LINE_KEY))
