@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# About 100 MB at the widest product rows (names up to a few hundred characters).
+DEFAULT_BROADCAST_ROWS = 250_000
 DEFAULT_SALT_BUCKETS = 64
 # A key holding at least this share of the sampled lines is salted.
 DEFAULT_HOT_SHARE = 0.01
