@@ -224,17 +224,16 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def calendar_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.calendar_attributes(_star(spark, folder).fact_sales)
+    return audits.calendar_attributes(stored_star(spark, folder).fact_sales)
 
 
 def time_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    from retailstar.plans.star import fact_rows
-    return audits.time_id_conflicts(fact_rows(_star(spark, folder).validated))
+    """Over the stored facts, which keep the arrival key of the line they came from."""
+    return audits.time_id_conflicts(stored_star(spark, folder).warehouse.fact_sales(lineage=True))
 
 
 def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    from retailstar.plans.star import fact_rows
-    return audits.arrival_lateness(fact_rows(_star(spark, folder).validated))
+    return audits.arrival_lateness(stored_star(spark, folder).warehouse.fact_sales(lineage=True))
 
 
 def load_audit_by_file(spark: SparkSession, folder: str) -> DataFrame:
