@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -44,32 +45,29 @@ def _patterns(path: str) -> tuple[regex.Pattern, regex.Pattern]:
     return regex.compile(tokenizer.WORD_PATTERN), regex.compile(f"({special})" if special else r"(?!)")
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int | None], list[str]]]:
-    """The documents of a task in groups of bounded size, numbered alike on every run."""
-    block, ids, texts, chars = TaskContext.get().partitionId() << 32, [], [], 0
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None, str]]:
+    """The documents of a task with the number of their block, which is the same on every run."""
+    block, chars = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-            ids.append(doc_id.as_py())
-            texts.append(text.as_py() or "")
-            chars += len(texts[-1])
+            text = text.as_py() or ""
             if chars > BLOCK_CHARS:
-                yield block, ids, texts
-                block, ids, texts, chars = block + 1, [], [], 0
-    if ids:
-        yield block, ids, texts
+                block, chars = block + 1, 0
+            chars += len(text)
+            yield block, doc_id.as_py(), text
 
 
 def _vocabularies(path: str, buckets: int):
     """Per block and bucket, the distinct words of the block that fall in the bucket."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, special = _patterns(path)
-        for block, _, texts in _blocks(batches):
+        for block, docs in groupby(_in_blocks(batches), key=itemgetter(0)):
             found: set[str] = set()
-            for text in texts:
+            for _, _, text in docs:
                 found.update(split_words(text, word, special))
             dealt: list[list[bytes]] = [[] for _ in range(buckets)]
-            for w in found:
-                raw = w.encode()
+            while found:
+                raw = found.pop().encode()
                 dealt[zlib.crc32(raw) % buckets].append(raw)
             used = [i for i, words in enumerate(dealt) if words]
             yield pa.RecordBatch.from_arrays(
@@ -105,16 +103,19 @@ def _packed(rows: list[tuple]) -> pa.RecordBatch:
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The documents of each block, compressed together a few megabytes at a time."""
-    for block, ids, texts in _blocks(batches):
-        start = size = 0
-        raw = [t.encode() for t in texts]
-        for end, text in enumerate(raw, 1):
-            size += len(text)
-            if size > 4 << 20 or end == len(raw):
-                part = raw[start:end]
-                yield _packed([(block, 1, ids[start:end], np.array([len(t) for t in part], "<u4").tobytes(),
-                                b"".join(part), len(part))])
-                start, size = end, 0
+    def packed() -> pa.RecordBatch:
+        return _packed([(at, 1, ids, np.array([len(t) for t in part], "<u4").tobytes(), b"".join(part), len(part))]
+                       if part else [])
+
+    at, ids, part, size = None, [], [], 0
+    for block, doc_id, text in _in_blocks(batches):
+        if size > 4 << 20 or block != at:
+            yield packed()
+            at, ids, part, size = block, [], [], 0
+        ids.append(doc_id)
+        part.append(text.encode())
+        size += len(part[-1])
+    yield packed()
 
 
 class _WordIds(dict):
@@ -139,7 +140,8 @@ def _join_ids(path: str):
         word, special = _patterns(path)
         at, ids_of = None, _WordIds(path)
         for batch in batches:
-            for block, role, doc_ids, sizes, data, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for row in zip(*batch.columns, strict=True):
+                block, role, doc_ids, sizes, data, n = (value.as_py() for value in row)
                 if at != block:
                     at, ids_of = block, _WordIds(path)
                 if role == 0:
