@@ -150,7 +150,8 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     reach = buckets.groupBy("doc_id").agg(F.sum("size").alias("reach"))
     buckets = buckets.join(reach, "doc_id").withColumn(
         "rank", F.struct("reach", (-F.col("doc_id")).alias("first"), "n"))
-    texts = docs.select("doc_id", "text").join(reach.select("doc_id"), "doc_id", "left_semi")
+    # The candidates grow with the corpus, so they are never broadcast, whatever their size today.
+    texts = docs.select("doc_id", "text").join(reach.select("doc_id").hint("merge"), "doc_id", "left_semi")
     texts = staged(texts, "candidates")
 
     similar = (F.least("n", "rank_of_centre.n") * rule.similarity.denominator
@@ -194,4 +195,4 @@ def without_near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """`docs` with one document of each group of near duplicates, all its columns unchanged."""
     drops = near_duplicates(docs, rule).where("not kept").select(F.col("doc_id").alias("dropped")).distinct()
     rows = docs.select(F.struct(*docs.columns).alias("row"))
-    return rows.join(drops, F.col("row.doc_id") == F.col("dropped"), "left_anti").select("row.*")
+    return rows.join(drops.hint("merge"), F.col("row.doc_id") == F.col("dropped"), "left_anti").select("row.*")

@@ -180,4 +180,4 @@ def without_personal_data(docs: DataFrame, threshold: float = 0.85, least_contex
     found = found.groupBy("text_id").agg(F.first(F.concat("spans", "terms")).alias("spans"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.md5(F.coalesce("text", F.lit(""))).alias("text_id"))
     masked = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_masked(F.col("row.text"), F.col("spans")))
-    return rows.join(found, "text_id", "left").select(F.col("row").withField("text", masked).alias("row")).select("row.*")
+    return rows.join(found.hint("merge"), "text_id", "left").select(F.col("row").withField("text", masked).alias("row")).select("row.*")
