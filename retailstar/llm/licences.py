@@ -69,6 +69,8 @@ class LicenceIndex:
     """Templates with an inverted index of their fingerprints."""
 
     def __init__(self, templates: dict[str, str]) -> None:
+        #: How far before its expected start a template is looked for; closer hits are one candidate.
+        self.lead = {name: min(40, len(text) // 2) for name, text in templates.items()}
         self.words = {name: [w.lower() for w in _WORD.findall(text)] for name, text in templates.items()}
         places: dict[int, list[tuple[str, int]]] = defaultdict(list)
         for name, text in templates.items():
@@ -93,7 +95,7 @@ class LicenceIndex:
         for name, guesses in starts.items():
             last = None
             for guess in sorted(guesses):
-                if last is None or guess - last > 40:
+                if last is None or guess - last > self.lead[name]:
                     found.add((name, guess))
                     last = guess
         return found
@@ -102,7 +104,7 @@ class LicenceIndex:
         """(template, coverage, start, end) of each licence text found, in code points."""
         raw, found = text.encode(), {}
         for name, at in self.candidates(raw):
-            start = len(raw[:max(0, at - 40)].decode(errors="ignore"))
+            start = len(raw[:max(0, at - self.lead[name])].decode(errors="ignore"))
             expected = self.words[name]
             region = text[start:start + 3 * sum(len(w) + 1 for w in expected) + 120]
             words = list(_WORD.finditer(region))[:len(expected) + 4 * band]

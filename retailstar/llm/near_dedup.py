@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,14 @@ class Rule:
     rows: int = 6
 
 
+@lru_cache(maxsize=256)
+def _donors(bins: int, attempt: int) -> np.ndarray:
+    """For every bin, the next 16 bins from which it borrows while it is empty."""
+    tries = np.arange(16 * attempt, 16 * attempt + 16, dtype=np.uint64)
+    own = np.arange(bins, dtype=np.uint64)[:, None]
+    return (mix((own << np.uint64(32)) + tries) % np.uint64(bins)).astype(np.int64)
+
+
 def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One 64-bit bucket key per band for a sorted, non-empty set of shingle hashes."""
     bins = bands * rows
@@ -54,15 +63,13 @@ def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
     first = np.searchsorted(shingles, edges)
     filled = first < np.append(first[1:], len(shingles))
     values = shingles[np.minimum(first, len(shingles) - 1)] - edges
-    empty, attempt = np.flatnonzero(~filled), 0
-    donors = np.arange(bins)
+    donors, empty, attempt = np.arange(bins), np.flatnonzero(~filled), 0
     while len(empty):
-        attempt += 1
-        picked = (mix(empty.astype(np.uint64) * np.uint64(0x10001) + np.uint64(attempt << 20))
-                  % np.uint64(bins)).astype(np.int64)
-        found = filled[picked]
-        donors[empty[found]] = picked[found]
-        empty = empty[~found]
+        picked = _donors(bins, attempt)[empty]
+        full = filled[picked]
+        found = full.any(axis=1)
+        donors[empty[found]] = picked[found, full[found].argmax(axis=1)]
+        empty, attempt = empty[~found], attempt + 1
     grouped = values[donors].reshape(bands, rows)
     keys = np.arange(1, bands + 1, dtype=np.uint64)
     for i in range(rows):
