@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed run of ASCII digits; leading zeros are allowed.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # year-month-day hour:minute:second, four-digit year, one or two digits elsewhere.
-DATE_TIME_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+DATE_TIME_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 # A final space and AM or PM in any case, which is dropped without changing the hour.
-MERIDIEM_SUFFIX = r"(?i) (AM|PM)$"
+MERIDIEM_SUFFIX = r"(?i) (AM|PM)\z"
 # Parse pattern of the shape above; one letter accepts one or two digits.
 DATE_TIME_PATTERN = "yyyy-M-d H:m:s"
 # Everything but the digits and the point is deleted from a price text.

@@ -149,14 +149,15 @@ def line_outcomes(feed: DataFrame, validated: DataFrame) -> DataFrame:
     lines = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("copies"))
     lines = lines.select(*LINE_KEY, "copies",
                          (is_header() | is_blank()).alias("ignored"))
-    v = validated.select(*LINE_KEY, "reason", "quantity", "sale")
+    v = validated.select(*LINE_KEY, "reason", "quantity", "sale", F.lit(True).alias("found"))
     return lines.join(v, list(LINE_KEY), "left")
 
 
 def load_audit_by_file(feed: DataFrame, validated: DataFrame) -> DataFrame:
     """Per landed file: lines, and how many were ignored, rejected and loaded."""
     o = line_outcomes(feed, validated)
-    is_loaded = ~F.col("ignored") & F.col("reason").isNull()
+    # A line that validation lost is neither rejected nor loaded, and leaves the audit unbalanced.
+    is_loaded = ~F.col("ignored") & F.col("found").isNotNull() & F.col("reason").isNull()
     return o.groupBy("src_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("ignored").cast("bigint")).alias("ignored"),
@@ -176,7 +177,8 @@ def load_reconciliation(feed: DataFrame, validated: DataFrame, rollup: DataFrame
     and an aggregate.
     """
     o = line_outcomes(feed, validated)
-    is_loaded = ~F.col("ignored") & F.col("reason").isNull()
+    # A line that validation lost is neither rejected nor loaded, and leaves the audit unbalanced.
+    is_loaded = ~F.col("ignored") & F.col("found").isNotNull() & F.col("reason").isNull()
     lines = o.agg(
         F.sum("copies").cast("bigint").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_lines"),

@@ -62,6 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if sc.master != "local" and not sc.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     root = tempfile.mkdtemp(prefix="retailstar-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir().rstrip("/")

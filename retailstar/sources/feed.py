@@ -23,22 +23,31 @@ TYPED_LINE_COLUMNS = ("src_file", "src_line", "arrived_at", "order_id", "order_d
                       "product_id", "quantity", "customer_id", "time_id", "malformed")
 
 
+# Longer than any delivery can be late; by default Spark skips files a week older than the newest.
+ANY_AGE = "36500d"
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read landed transaction lines with the explicit all-text schema."""
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
 def stream_feed(spark: SparkSession, landing_dir: str,
-                files_per_batch: int | None = None) -> DataFrame:
+                files_per_batch: int | None = None, archive_dir: str | None = None) -> DataFrame:
     """Read a landing folder as a stream of whole files, oldest file first.
 
     Each micro-batch takes at most ``files_per_batch`` new files, so its size is
     bounded; a file is never split across micro-batches, which keeps the
-    copies of a line (same file) in one batch.
+    copies of a line (same file) in one batch. Files of any age are read, so a
+    late delivery is never skipped; for that the stream remembers every file
+    name. With ``archive_dir``, processed files move there and listings stay short.
     """
     reader = (spark.readStream.schema(FEED_SCHEMA)
               .option("recursiveFileLookup", "true")
-              .option("latestFirst", "false"))
+              .option("latestFirst", "false")
+              .option("maxFileAge", ANY_AGE))
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
     return reader.parquet(landing_dir)

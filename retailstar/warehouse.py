@@ -83,9 +83,24 @@ _GENERATIONS = T.StructType([T.StructField("generation", T.StringType()),
                              T.StructField("created_at", T.TimestampNTZType())])
 
 
+def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system of a path and the path itself, for stores of any kind."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+def write_batch(df: DataFrame, path: str) -> None:
+    """Replace the partitions of the batches in `df` and leave all others alone, whatever the session's settings."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
+
+
 class Warehouse:
     """A star schema stored as batch-partitioned Parquet tables."""
 
+    #: Views over each stored star, which later loads refresh.
+    _views: dict[str, set[str]] = {}
+
     def __init__(self, spark: SparkSession, location: str, generation: str):
         self.spark = spark
         self.location = location.rstrip("/")
@@ -113,11 +128,13 @@ class Warehouse:
 
     @staticmethod
     def _current_generation(spark: SparkSession, location: str) -> str | None:
-        try:
-            gens = spark.read.schema(_GENERATIONS).parquet(f"{location}/_generations")
-            row = gens.orderBy(F.desc("created_at"), F.desc("generation")).limit(1).collect()
-        except Exception:
+        """The newest generation, or None where there is no warehouse yet; read errors are raised."""
+        path = f"{location}/_generations"
+        fs, p = _hadoop_path(spark, path)
+        if not fs.exists(p):
             return None
+        gens = spark.read.schema(_GENERATIONS).parquet(path)
+        row = gens.orderBy(F.desc("created_at"), F.desc("generation")).limit(1).collect()
         return row[0]["generation"] if row else None
 
     def create_tables(self) -> None:
@@ -129,10 +146,8 @@ class Warehouse:
                  .partitionBy("batch_id").parquet(path))
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+        fs, p = _hadoop_path(self.spark, path)
+        return fs.exists(p)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -180,6 +195,7 @@ class Warehouse:
             view = f"{prefix}{name}"
             self.table(name).createOrReplaceTempView(view)
             names[name] = view
+        self._views.setdefault(self.root, set()).update(names.values())
         return names
 
     def batch_ids(self) -> list[int]:
@@ -195,13 +211,23 @@ class Warehouse:
     def _other_batches(self, name: str, batch_id: int) -> DataFrame:
         return self.raw(name).where(F.col("batch_id") != F.lit(batch_id))
 
-    def _stage(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+    def _stage(self, df: DataFrame, folder: str, name: str) -> DataFrame:
         """Write a batch's intermediate once and read it back, cutting its lineage."""
-        path = f"{self.root}/_staging/{name}"
-        (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(path))
-        return (self.spark.read.parquet(path).where(F.col("batch_id") == F.lit(batch_id))
-                .drop("batch_id"))
+        df.write.parquet(f"{folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    def _processed(self, feed: DataFrame, batch_id: int) -> DataFrame:
+        """Keys of the feed's lines that other batches stored or rejected.
+
+        Copies of a line landed at the same instant, so only stored lines of the
+        feed's own arrival range are read; file statistics skip the rest.
+        """
+        span = feed.agg(F.min("arrived_at").alias("lo"), F.max("arrived_at").alias("hi")).first()
+        lo, hi = (F.lit(None if at is None else at.isoformat(sep=" ")).cast("timestamp_ntz") for at in span)
+        in_range = F.col("arrived_at").between(lo, hi)
+        stored = [self._other_batches(name, batch_id).where(in_range).select(*LINE_KEY)
+                  for name in ("fact_sales", "rejects")]
+        return stored[0].unionByName(stored[1]).distinct().withColumn("done", F.lit(True))
 
     def load_batch(self, feed: DataFrame, product_master: DataFrame,
                    customer_master: DataFrame, batch_id: int,
@@ -220,21 +246,17 @@ class Warehouse:
         # Copies of a line are equal in every column: grouping on all of them is a
         # hash aggregate with map-side combining.
         lines = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("copies"))
-        files = lines.select("src_file").distinct()
-        processed = (self._other_batches("fact_sales", batch_id).select(*LINE_KEY)
-                     .unionByName(self._other_batches("rejects", batch_id).select(*LINE_KEY))
-                     .join(files, "src_file", "left_semi")
-                     .distinct().withColumn("done", F.lit(True)))
-        marked = (lines.join(processed, list(LINE_KEY), "left")
+        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        marked = (lines.join(self._processed(feed, batch_id), list(LINE_KEY), "left")
                   .withColumn("skipped", F.col("done").isNotNull())
                   .withColumn("ignored", is_header() | is_blank())
                   .drop("done"))
-        marked = self._stage(marked, "lines", batch_id)
+        marked = self._stage(marked, staging, "lines")
 
         fresh = marked.where(~F.col("skipped") & ~F.col("ignored")).drop(
             "copies", "skipped", "ignored")
         checked = self._stage(check_lines(data_lines(fresh, deduplicate=False), product_master,
-                                          customer_master, broadcast_rows), "checked", batch_id)
+                                          customer_master, broadcast_rows), staging, "checked")
         bounds = checked.where(F.col("reason").isNull()).agg(
             F.min("order_id").alias("lo"), F.max("order_id").alias("hi")).collect()[0]
         stored = None
@@ -242,14 +264,14 @@ class Warehouse:
             stored = (self._other_batches("fact_sales", batch_id)
                       .where(F.col("order_id").between(bounds["lo"], bounds["hi"]))
                       .select("order_id"))
-        final = self._stage(resolve_duplicates(checked, stored), "final", batch_id)
+        final = self._stage(resolve_duplicates(checked, stored), staging, "final")
 
         def write(df: DataFrame, name: str, sort: str | None = None) -> None:
             out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
             out = out.select(*[f.name for f in TABLE_SCHEMAS[name].fields])
             if sort:
                 out = out.sortWithinPartitions(sort)
-            out.write.mode("overwrite").partitionBy("batch_id").parquet(self.path(name))
+            write_batch(out, self.path(name))
 
         write(reject_rows(final), "rejects")
         write(customer_rows(final), "dim_customer")
@@ -269,6 +291,10 @@ class Warehouse:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         row = [(*[audit[k] for k in ("rows_read", "lines", "skipped", "ignored", "rejected",
                                       "loaded")], now, batch_id)]
-        (self.spark.createDataFrame(row, TABLE_SCHEMAS["load_audit"]).coalesce(1)
-         .write.mode("overwrite").partitionBy("batch_id").parquet(self.path("load_audit")))
+        write_batch(self.spark.createDataFrame(row, TABLE_SCHEMAS["load_audit"]).coalesce(1), self.path("load_audit"))
+        fs, own = _hadoop_path(self.spark, staging)
+        fs.delete(own, True)  # this load's own intermediates, which nothing reads any more
+        for view in self._views.get(self.root, ()):
+            if self.spark.catalog.tableExists(view):
+                self.spark.catalog.refreshTable(view)
         return {"batch_id": batch_id, **audit}
