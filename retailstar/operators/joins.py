@@ -8,6 +8,7 @@ Two paths, chosen by a measured size:
   the lines (one best-selling product can hold a third of all sales) are
   found from a sample and salted: their lines are spread over
   ``salt_buckets`` tasks and their lookup rows are copied to each bucket.
+  Lines without a key match nothing and are spread in the same way.
   Results are whole; the sample only decides which keys to salt.
 """
 
@@ -70,12 +71,10 @@ def lookup_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
         return left.join(F.broadcast(r), cond(), how).drop(f"__r_{key}")
 
     hot = hot_keys(left, key)
-    if not hot:
-        return left.join(r, cond(), how).drop(f"__r_{key}")
     spread = salt_on or left.columns
     is_hot_left = F.col(key).isin(hot)
     salted_left = left.withColumn(
-        _SALT, F.when(is_hot_left, F.pmod(F.xxhash64(*spread), F.lit(salt_buckets)))
+        _SALT, F.when(is_hot_left | F.col(key).isNull(), F.pmod(F.xxhash64(*spread), F.lit(salt_buckets)))
         .otherwise(F.lit(0)))
     r_salt = f"__r{_SALT}"
     salted_right = r.withColumn(

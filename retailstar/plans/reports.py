@@ -36,6 +36,19 @@ def star_join(fact: DataFrame, dim_product: DataFrame, dim_time: DataFrame) -> D
                     "quarter", "month", "day_of_week", "customer_id"))
 
 
+def product_time_sales(fact: DataFrame) -> DataFrame:
+    """Facts summed per product and time key, in the columns that :func:`star_join` takes.
+
+    Reports that only add up sales join these sums instead of single facts. What
+    reaches the join grows with products times days, and a best-selling product is
+    reduced to its sums before any shuffle on its key.
+    """
+    sums = fact.groupBy("product_id", "time_id").agg(
+        F.sum("sale").cast(REVENUE).alias("sale"), F.sum("quantity").cast("bigint").alias("quantity"))
+    return sums.select(F.lit(None).cast("bigint").alias("order_id"), "quantity", "sale", "product_id", "time_id",
+                       F.lit(None).cast("bigint").alias("customer_id"))
+
+
 def _sum(expr, dtype: str = REVENUE):
     return F.sum(expr).cast(dtype)
 
@@ -66,7 +79,8 @@ def store_quarter(sj: DataFrame, year: int = 2019) -> DataFrame:
 
 def supplier_contribution(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """What each supplier's products brought in per store, at today's dimension price."""
-    joined = fact.select("product_id", "quantity").join(dim_product, "product_id")
+    units = fact.groupBy("product_id").agg(F.sum("quantity").alias("quantity"))
+    joined = units.join(dim_product, "product_id")
     return (joined.groupBy("store_id", "store_name", "supplier_id", "supplier_name",
                            "product_name")
             .agg(_sum(F.col("quantity") * F.col("product_price"), VALUED)

@@ -47,3 +47,10 @@ def test_heavy_hitters_within_bound(spark):
     for item, c in est.items():
         assert truth[item] - n / 51 <= c <= truth[item]
     assert 7 in est
+
+
+def test_lookup_too_large_to_broadcast_keeps_lines_without_a_key(spark):
+    lines = spark.createDataFrame([(i, None if i % 3 else i % 5) for i in range(300)], "n long, k long")
+    lookup = spark.createDataFrame([(k, f"name {k}") for k in range(4)], "k long, name string")
+    large, small = (lookup_join(lines, lookup, "k", broadcast_rows=n) for n in (0, 10))
+    assert sorted(map(str, large.collect())) == sorted(map(str, small.collect()))
