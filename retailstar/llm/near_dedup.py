@@ -8,8 +8,9 @@
    member that meets most others is the centre, and only links to the centre are
    candidates: as many as members, never their pairs.
 3. Candidates are confirmed on full shingle sets. In buckets that confirmed links
-   leave divided, the best member outside the centre's group becomes a second
-   centre, and its links to other groups are confirmed in the same way.
+   leave divided, members outside the first centre's group become centres too and
+   meet the members of other groups: a few at first, then more in each round, until
+   none is left. So each pair that shares a bucket is compared or already joined.
 4. Connected components of the confirmed links are the groups.
 """
 
@@ -22,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.llm.components import connected_components
@@ -31,6 +32,8 @@ from retailstar.llm.staging import staged
 
 #: Members that are compared with one copy of a centre's shingles.
 SPREAD = 256
+#: Centres that a divided bucket gets in the second round; each later round has this many times more.
+FURTHER_CENTRES = 8
 
 
 @dataclass(frozen=True)
@@ -161,28 +164,41 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     texts = docs.select("doc_id", "text").join(reach.select("doc_id").hint("merge"), "doc_id", "left_semi")
     texts = staged(texts, "candidates")
 
-    similar = (F.least("n", "rank_of_centre.n") * rule.similarity.denominator
-               >= F.greatest("n", "rank_of_centre.n") * rule.similarity.numerator)
-    centres = buckets.groupBy("band", "key").agg(F.max("rank").alias("rank_of_centre"))
-    first = (buckets.join(centres, ["band", "key"])
-             .select("doc_id", "n", (-F.col("rank_of_centre.first")).alias("centre"), "rank_of_centre")
-             .where(similar & (F.col("doc_id") != F.col("centre"))).select("doc_id", "centre").distinct())
+    def similar(other: str) -> Column:
+        """Whether the set sizes alone allow a link."""
+        return (F.least("n", other) * rule.similarity.denominator
+                >= F.greatest("n", other) * rule.similarity.numerator)
+
+    centres = buckets.groupBy("band", "key").agg(F.max("rank").alias("best"))
+    members = buckets.join(centres, ["band", "key"]).select(
+        "doc_id", "n", "band", "key", "rank", "best", (F.col("rank") == F.col("best")).alias("tried"))
+    first = (members.where(similar("best.n") & ~F.col("tried"))
+             .select("doc_id", (-F.col("best.first")).alias("centre")).distinct())
     links = staged(_confirmed(first, texts, rule), "confirmed")
 
-    # Second centres, where the first left a bucket divided.
-    groups = connected_components(links)
-    placed = (buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .withColumn("group", F.coalesce("component", "doc_id")).drop("component"))
-    placed = placed.join(placed.groupBy("band", "key").agg(F.max_by("group", "rank").alias("done"),
-                                                          F.max("rank").alias("tried")), ["band", "key"])
-    outside = placed.where("group <> done").groupBy("band", "key").agg(
-        F.max("rank").alias("rank_of_centre"), F.max_by("group", "rank").alias("group_of_centre"))
-    second = (placed.join(outside, ["band", "key"])
-              .select("doc_id", "n", "group", "group_of_centre", "rank", "tried",
-                      (-F.col("rank_of_centre.first")).alias("centre"), "rank_of_centre")
-              .where(similar & (F.col("group") != F.col("group_of_centre")) & (F.col("rank") != F.col("tried")))
-              .select("doc_id", "centre").distinct())
-    links = links.union(_confirmed(second, texts, rule))
+    members, picks = members.drop("best"), FURTHER_CENTRES
+    while True:
+        groups = connected_components(links).withColumnRenamed("node", "doc_id")
+        placed = members.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id")).drop("component")
+        main = placed.groupBy("band", "key").agg(F.max_by("group", "rank").alias("main"))
+        placed = placed.join(main, ["band", "key"]).withColumn("waits", ~F.col("tried") & (F.col("group") != F.col("main")))
+        waiting = placed.where("waits").groupBy("band", "key").agg(F.count("*").alias("waiting"))
+        draw = F.pmod(F.xxhash64("doc_id", "band", F.lit(picks)), F.lit(1 << 30)) / (1 << 30)
+        placed = staged(placed.join(waiting, ["band", "key"]).withColumn(
+            "picked", F.col("waits") & (draw * F.col("waiting") < picks)), "divided")
+        if placed.isEmpty():
+            break
+        chosen = placed.where("picked").select(
+            "band", "key", F.col("doc_id").alias("centre"), F.col("n").alias("centre_n"), F.col("group").alias("centre_group"))
+        pairs = (placed.where("not tried").join(chosen, ["band", "key"])
+                 .where(similar("centre_n") & (F.col("group") != F.col("centre_group"))
+                        & (~F.col("picked") | (F.col("doc_id") > F.col("centre"))))
+                 .select("doc_id", "centre").distinct())
+        links = staged(links.union(_confirmed(pairs, texts, rule)), "confirmed")
+        if placed.where("waits and not picked").isEmpty():
+            break
+        members = placed.select("doc_id", "n", "band", "key", "rank", (F.col("tried") | F.col("picked")).alias("tried"))
+        picks *= FURTHER_CENTRES
 
     # Texts that share a doc_id tie their classes together.
     owned = linked.select("doc_id", "set_id").join(classes.select("set_id", "class_id"), "set_id")

@@ -84,6 +84,16 @@ def test_near_duplicates_match_all_pairs(docs):
             assert row.kept == (row.doc_id == row.component_id)
 
 
+def test_groups_are_whole_where_many_unlike_documents_share_buckets(spark):
+    # Made-up families: all share most words, but only members of one family are similar enough.
+    rows = [(3 * family + i, " ".join([f"word{w}" for w in range(70)] + [f"own{family}x{w}" for w in range(10)] + [f"last{i}"]))
+            for family in range(25) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    rule = near_dedup.Rule(similarity=Fraction(85, 100), bands=30, rows=1)
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, rule).collect()}
+    assert found == {i: i - i % 3 for i, _ in rows}
+
+
 def test_personal_data_matches_plain_patterns(docs):
     spans = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
     assert spans[10] == [("email", "x@y.example.org"), ("ip", "1.2.3.4")]
