@@ -86,6 +86,31 @@ def shingle_set(text: str | bytes | None, size: int = 5) -> np.ndarray:
     return np.unique(runs(words(raw)[2], size))
 
 
+def shingle_sets(texts: list[bytes], size: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle sets of several texts at once: each shingle's text number and hash, sorted.
+
+    Equal to `shingle_set` of each text, without its cost per text.
+    """
+    starts, _, hashes = words(b"\n".join(texts))
+    first = np.searchsorted(starts, np.cumsum([0] + [len(text) + 1 for text in texts]))
+    counts = np.diff(first)
+    of_word = np.repeat(np.arange(len(texts)), counts)
+    short = [first[:-1][counts == n] for n in range(1, size)]
+    full = np.flatnonzero(of_word[:max(0, len(of_word) - size + 1)] == of_word[size - 1:])
+    found = []
+    for n, at in enumerate([*short, full], 1):
+        total = np.full(len(at), n, dtype=np.uint64)
+        for i in range(n):
+            total = total * _STEP + hashes[at + i]
+        found.append(mix(total))
+    owners, found = of_word[np.concatenate([*short, full])], np.concatenate(found)
+    order = np.lexsort((found, owners))
+    owners, found = owners[order], found[order]
+    new = np.ones(len(found), dtype=bool)
+    new[1:] = (owners[1:] != owners[:-1]) | (found[1:] != found[:-1])
+    return owners[new], found[new]
+
+
 def overlap(a: np.ndarray, b: np.ndarray) -> int:
     """How many values two sorted arrays of distinct values share."""
     if len(a) > len(b):

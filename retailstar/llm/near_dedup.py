@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.llm.components import connected_components
-from retailstar.llm.hashing import mix, overlap, shingle_set
+from retailstar.llm.hashing import mix, overlap, shingle_sets
 from retailstar.llm.staging import staged
 
 #: Members that are compared with one copy of a centre's shingles.
@@ -59,41 +59,78 @@ def _donors(bins: int, attempt: int) -> np.ndarray:
     return (mix((own << np.uint64(32)) + tries) % np.uint64(bins)).astype(np.int64)
 
 
-def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One 64-bit bucket key per band for a sorted, non-empty set of shingle hashes."""
+def band_keys(owners: np.ndarray, shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One row of 64-bit bucket keys, one per band, for each owner of sorted shingle hashes.
+
+    Owners are numbered from 0, and each has a shingle.
+    """
     bins = bands * rows
-    edges = np.arange(bins, dtype=np.uint64) * np.uint64((1 << 64) // bins)
-    first = np.searchsorted(shingles, edges)
-    filled = first < np.append(first[1:], len(shingles))
-    values = shingles[np.minimum(first, len(shingles) - 1)] - edges
-    donors, empty, attempt = np.arange(bins), np.flatnonzero(~filled), 0
-    while len(empty):
-        picked = _donors(bins, attempt)[empty]
-        full = filled[picked]
+    width = np.uint64((1 << 64) // bins)
+    at = np.minimum(shingles // width, np.uint64(bins - 1)).astype(np.int64)
+    least = np.ones(len(at), dtype=bool)
+    least[1:] = (at[1:] != at[:-1]) | (owners[1:] != owners[:-1])
+    owners, at, shingles = owners[least], at[least], shingles[least]
+    values = np.zeros((owners[-1] + 1, bins), dtype=np.uint64)
+    filled = np.zeros(values.shape, dtype=bool)
+    values[owners, at], filled[owners, at] = shingles - at.astype(np.uint64) * width, True
+    (row, column), attempt = np.nonzero(~filled), 0
+    while len(row):
+        picked = _donors(bins, attempt)[column]
+        full = filled[row[:, None], picked]
         found = full.any(axis=1)
-        donors[empty[found]] = picked[found, full[found].argmax(axis=1)]
-        empty, attempt = empty[~found], attempt + 1
-    grouped = values[donors].reshape(bands, rows)
+        donor = picked[found, full[found].argmax(axis=1)]
+        values[row[found], column[found]] = values[row[found], donor]
+        row, column, attempt = row[~found], column[~found], attempt + 1
+    grouped = values.reshape(-1, bands, rows)
     keys = np.arange(1, bands + 1, dtype=np.uint64)
     for i in range(rows):
-        keys = mix(keys + grouped[:, i])
+        keys = mix(keys + grouped[:, :, i])
     return keys.view(np.int64)
 
 
+def _portions(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of about 256 KB or one longer text."""
+    portion, size = [], 0
+    for text in texts:
+        raw = (text.as_py() or "").encode()
+        if portion and (size + len(raw) > 1 << 18 or len(portion) == 1024):
+            yield portion
+            portion, size = [], 0
+        portion.append(raw)
+        size += len(raw)
+    if portion:
+        yield portion
+
+
+def _sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
+    """The shingle set of each text."""
+    for portion in _portions(texts):
+        owners, found = shingle_sets(portion, shingle_words)
+        yield from np.split(found, np.searchsorted(owners, np.arange(1, len(portion))))
+
+
 def _sketches(rule: Rule):
     least = rule.similarity / (1 - rule.similarity) if rule.similarity < 1 else float("inf")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, classes, keys = [], [], []
-            for text in batch["text"]:
-                found = shingle_set(text.as_py(), rule.shingle_words)
-                sizes.append(len(found))
-                order = np.arange(len(found), dtype=np.uint64)
-                classes.append((int(np.bitwise_xor.reduce(found)), int(mix(found + order).sum())) if len(found) else None)
-                # A set this small is similar enough only to its equals, which share its class.
-                keys.append(band_keys(found, rule.bands, rule.rows) if len(found) >= least else None)
-            names = [None if c is None else f"{c[0]:016x}{c[1]:016x}" for c in classes]
+            sizes, names, keys = [], [], []
+            for texts in _portions(batch["text"]):
+                owners, found = shingle_sets(texts, rule.shingle_words)
+                counts = np.bincount(owners, minlength=len(texts))
+                sizes += counts.tolist()
+                portion_names, portion_keys = [None] * len(texts), [None] * len(texts)
+                if len(found):
+                    own, first, dense = np.unique(owners, return_index=True, return_inverse=True)
+                    place = (np.arange(len(found)) - first[dense]).astype(np.uint64)
+                    one, two = np.bitwise_xor.reduceat(found, first), np.add.reduceat(mix(found + place), first)
+                    bands = band_keys(dense, found, rule.bands, rule.rows)
+                    for i, a, b, row in zip(own.tolist(), one.tolist(), two.tolist(), bands, strict=True):
+                        portion_names[i] = f"{a:016x}{b:016x}"
+                        # A set this small is similar enough only to its equals, which share its class.
+                        portion_keys[i] = row if counts[i] >= least else None
+                names += portion_names
+                keys += portion_keys
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(names, pa.string()),
                  pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "bands"])
@@ -108,12 +145,12 @@ def _confirm(rule: Rule):
         at, centres = None, []
         for batch in batches:
             links = []
-            for centre, part, role, doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            keys = zip(*(c.to_pylist() for c in batch.columns[:4]), strict=True)
+            for (centre, part, role, doc_id), found in zip(keys, _sets(batch["text"], rule.shingle_words), strict=True):
                 if at != (centre, part):
                     at, centres = (centre, part), []
-                found = shingle_set(text, rule.shingle_words)
                 if role == 0:
-                    centres.append(found)
+                    centres.append(found.copy())
                     continue
                 for other in centres:
                     both = overlap(found, other)
