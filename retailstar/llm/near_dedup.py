@@ -33,7 +33,7 @@ from retailstar.llm.staging import staged
 #: Members that are compared with one copy of a centre's shingles.
 SPREAD = 256
 #: Centres that a divided bucket gets in the second round; each later round has this many times more.
-FURTHER_CENTRES = 8
+FURTHER_CENTRES = 64
 
 
 @dataclass(frozen=True)
