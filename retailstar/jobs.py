@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.operators.masters import current_products, master_problems
+from retailstar.operators.masters import current_products, master_problems, product_versions
 from retailstar.operators.quality import (column_limit_violations, foreign_key_violations,
                                           integrity_summary, not_null_violations,
                                           primary_key_violations)
-from retailstar.plans import audits, reports
+from retailstar.plans import analysis, audits, reports
 from retailstar.plans.star import Inputs, Star
 from retailstar.schemas import FACT_COLUMNS
 from retailstar.session import prepare_session, work_dir
@@ -87,6 +87,10 @@ def current_product_records(spark: SparkSession, folder: str) -> DataFrame:
     return current_products(_inputs(spark, folder).product_master)
 
 
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    return product_versions(_inputs(spark, folder).product_master)
+
+
 # -- validation and enrichment -------------------------------------------------
 def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return audits.rejects(_star(spark, folder).validated)
@@ -332,6 +336,21 @@ def approx_distinct_customers_per_store(spark: SparkSession, folder: str) -> Dat
     return reports.approx_distinct_customers_per_store(_sj(stored_star(spark, folder)))
 
 
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    star = stored_star(spark, folder)
+    return analysis.customer_cohorts(star.fact_sales, star.dim_time)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    star = stored_star(spark, folder)
+    return analysis.products_bought_together(star.fact_sales, star.dim_time)
+
+
+def late_lines_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    star = stored_star(spark, folder)
+    return analysis.late_lines_by_store(star.warehouse.fact_sales(lineage=True), star.dim_product)
+
+
 REPORTS = {
     "report_top_product_months": lambda sj, star: reports.top_product_months(sj, REPORT_YEAR),
     "report_store_quarter": lambda sj, star: reports.store_quarter(sj, REPORT_YEAR),

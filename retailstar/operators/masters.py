@@ -112,3 +112,20 @@ def current_products(product_master: DataFrame) -> DataFrame:
             .select("product_id", "product_name",
                     F.col("stored_price").alias("product_price"),
                     "supplier_id", "supplier_name", "store_id", "store_name", "delivered_at"))
+
+
+def product_versions(product_master: DataFrame) -> DataFrame:
+    """Every version of each product with the time it was valid.
+
+    A version is a run of successive usable deliveries with equal values. It ends
+    at the product's next delivery, even one that is not usable and has no version.
+    """
+    values = ["product_name", "price", "supplier_id", "supplier_name", "store_id", "store_name"]
+    order = Window.partitionBy("product_id").orderBy("delivered_at")
+    state = F.struct("usable", *values)
+    d = product_deliveries(product_master).withColumn("starts", ~F.lag(state).over(order).eqNullSafe(state))
+    d = d.withColumn("version", F.sum(F.col("starts").cast("long")).over(order)).where("usable")
+    runs = d.groupBy("product_id", "version", *values).agg(
+        F.min("delivered_at").alias("valid_from"), F.max_by("valid_to", "delivered_at").alias("valid_to"))
+    return runs.select("product_id", "valid_from", "valid_to", "product_name", F.col("price").alias("product_price"),
+                       "supplier_id", "supplier_name", "store_id", "store_name")

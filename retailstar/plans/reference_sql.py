@@ -398,3 +398,51 @@ REJECTS_PER_ARRIVAL_DAY_SQL = STAR_STEPS + """
 SELECT CAST(arrived_at AS DATE) AS arrival_day, reason AS reject_reason, count(*) AS lines
 FROM val WHERE reason IS NOT NULL GROUP BY ALL
 """
+
+PRODUCT_HISTORY_SQL = STAR_STEPS + """
+, steps AS (
+    SELECT *, lag((usable, product_name, price, supplier_id, supplier_name, store_id, store_name)) OVER w
+        IS DISTINCT FROM (usable, product_name, price, supplier_id, supplier_name, store_id, store_name) AS starts
+    FROM pver WINDOW w AS (PARTITION BY product_id ORDER BY delivered_at)
+), versions AS (
+    SELECT *, sum(starts::INTEGER) OVER (PARTITION BY product_id ORDER BY delivered_at) AS version FROM steps
+)
+SELECT product_id, min(delivered_at) AS valid_from,
+    CASE WHEN bool_or(valid_to IS NULL) THEN NULL ELSE max(valid_to) END AS valid_to,
+    min(product_name) AS product_name, min(price) AS product_price, min(supplier_id) AS supplier_id,
+    min(supplier_name) AS supplier_name, min(store_id) AS store_id, min(store_name) AS store_name
+FROM versions WHERE usable GROUP BY product_id, version
+"""
+
+CUSTOMER_COHORTS_SQL = STAR_STEPS + """
+, bought AS (
+    SELECT customer_id, make_date(year, month, 1) AS month, sale,
+        min(make_date(year, month, 1)) OVER (PARTITION BY customer_id) AS cohort_month
+    FROM sj WHERE quantity > 0
+)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+    count(DISTINCT customer_id) AS customers, CAST(sum(sale) AS DECIMAL(25,2)) AS revenue
+FROM bought GROUP BY ALL
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = STAR_STEPS + """
+, items AS (
+    SELECT DISTINCT f.customer_id, CAST(t.order_date AS DATE) AS day, f.product_id
+    FROM facts f JOIN dim_time t ON f.time_id = t.time_id WHERE f.quantity > 0
+), single AS (
+    SELECT product_id, CAST(count(*) AS DOUBLE) AS n FROM items GROUP BY product_id
+), pairs AS (
+    SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets
+    FROM items a JOIN items b ON a.customer_id = b.customer_id AND a.day = b.day AND a.product_id < b.product_id
+    GROUP BY ALL
+)
+SELECT product_a, product_b, baskets,
+    baskets * (SELECT CAST(count(*) AS DOUBLE) FROM (SELECT DISTINCT customer_id, day FROM items)) / (a.n * b.n) AS lift
+FROM pairs JOIN single a ON a.product_id = product_a JOIN single b ON b.product_id = product_b
+"""
+
+LATE_LINES_BY_STORE_SQL = STAR_STEPS + """
+SELECT p.store_id, CAST(date_trunc('month', f.arrived_at) AS DATE) AS arrival_month,
+    count(*) FILTER (WHERE f.arrived_at > f.order_date + INTERVAL 30 DAY) AS late_lines, count(*) AS lines
+FROM facts f JOIN dim_product p ON f.product_id = p.product_id GROUP BY ALL HAVING late_lines > 0
+"""

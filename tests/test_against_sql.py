@@ -41,6 +41,10 @@ CASES = [
     ("report_store_quarterly", sql.STORE_QUARTERLY_SQL, False),
     ("revaluation_gap", sql.REVALUATION_GAP_SQL, False),
     ("daily_store_revenue", sql.DAILY_STORE_REVENUE_SQL, False),
+    ("product_history", sql.PRODUCT_HISTORY_SQL, False),
+    ("customer_cohorts", sql.CUSTOMER_COHORTS_SQL, False),
+    ("products_bought_together", sql.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    ("late_lines_by_store", sql.LATE_LINES_BY_STORE_SQL, False),
 ]
 
 
