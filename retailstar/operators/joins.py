@@ -2,7 +2,7 @@
 
 Two paths, chosen by a measured size:
 
-* the lookup side has at most ``broadcast_rows`` rows: it is broadcast and the
+* the lookup side takes at most ``broadcast_bytes``: it is broadcast and the
   lines are joined where they lie, with no shuffle of the large side;
 * otherwise both sides shuffle on the key.  Keys that hold a large share of
   the lines (one best-selling product can hold a third of all sales) are
@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# About 100 MB at the widest product rows (names up to a few hundred characters).
-DEFAULT_BROADCAST_ROWS = 250_000
+DEFAULT_BROADCAST_BYTES = 100 << 20
+# What a lookup row takes besides its text: numbers, decimals, flags and the hash table's own share.
+ROW_BYTES = 256
 DEFAULT_SALT_BUCKETS = 64
 # A key holding at least this share of the sampled lines is salted.
 DEFAULT_HOT_SHARE = 0.01
@@ -27,6 +28,15 @@ DEFAULT_SAMPLE_FRACTION = 0.01
 _SALT = "__salt"
 
 
+def byte_size(df: DataFrame) -> int:
+    """Upper estimate of the memory that the rows take in a broadcast, their texts counted in full."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)).cast("long") for name, kind in df.dtypes if kind in ("string", "binary")]
+    row = F.lit(ROW_BYTES).cast("long")
+    for text in texts:
+        row = row + text
+    return df.agg(F.sum(row)).first()[0] or 0
+
+
 def hot_keys(left: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE,
              fraction: float = DEFAULT_SAMPLE_FRACTION, seed: int = 7) -> list:
     """Keys holding at least ``share`` of a sample of ``left``.
@@ -43,9 +53,9 @@ def hot_keys(left: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE,
 
 def lookup_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
                 condition=None, salt_on: list[str] | None = None,
-                broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                 salt_buckets: int = DEFAULT_SALT_BUCKETS,
-                right_rows: int | None = None) -> DataFrame:
+                right_bytes: int | None = None) -> DataFrame:
     """Join ``left`` to the lookup table ``right`` on the column ``key``.
 
     ``condition`` is an optional function ``(left_cols, right_cols) -> Column``
@@ -54,8 +64,8 @@ def lookup_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
     columns whose hash spreads a hot key's lines (defaults to all of ``left``'s
     columns).
     """
-    if right_rows is None:
-        right_rows = right.count()
+    if right_bytes is None:
+        right_bytes = byte_size(right)
     r = right.withColumnRenamed(key, f"__r_{key}")
     rk = F.col(f"__r_{key}")
 
@@ -67,7 +77,7 @@ def lookup_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
             c = c & extra
         return c
 
-    if right_rows <= broadcast_rows:
+    if right_bytes <= broadcast_bytes:
         return left.join(F.broadcast(r), cond(), how).drop(f"__r_{key}")
 
     hot = hot_keys(left, key)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.functions.parsing import integer_digits, raw_record, sale_amount, wide_sale_amount
-from retailstar.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
+from retailstar.operators.joins import DEFAULT_BROADCAST_BYTES, byte_size, lookup_join
 from retailstar.operators.masters import customer_lookup, product_deliveries
 from retailstar.schemas import FEED_FIELDS, MONEY_LIMITS, TEXT_LIMITS
 
@@ -45,7 +45,7 @@ def _bad_number() -> Column:
 
 
 def enrich(lines: DataFrame, product_master: DataFrame, customer_master: DataFrame,
-           broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+           broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Attach the product delivery in force at ``arrived_at`` and the customer.
 
     ``lines`` are typed data lines (see :func:`retailstar.sources.feed.data_lines`).
@@ -64,15 +64,15 @@ def enrich(lines: DataFrame, product_master: DataFrame, customer_master: DataFra
                 & (F.col("valid_to").isNull() | (F.col("arrived_at") < F.col("valid_to"))))
 
     spread = ["src_file", "src_line"]
-    # The raw master row counts bound the lookups' sizes from above.
+    # The lookups are no larger than the raw masters.
     with_product = lookup_join(lines, deliveries, "product_id", "left", condition=in_force,
-                               salt_on=spread, broadcast_rows=broadcast_rows,
-                               right_rows=product_master.count())
+                               salt_on=spread, broadcast_bytes=broadcast_bytes,
+                               right_bytes=byte_size(product_master))
     customers = customer_lookup(customer_master).select(
         "customer_id", F.lit(True).alias("customer_found"),
         F.col("usable").alias("customer_usable"), "customer_name", "gender")
     enriched = lookup_join(with_product, customers, "customer_id", "left", salt_on=spread,
-                           broadcast_rows=broadcast_rows, right_rows=customer_master.count())
+                           broadcast_bytes=broadcast_bytes, right_bytes=byte_size(customer_master))
     return enriched.drop("valid_from", "valid_to")
 
 
@@ -137,12 +137,12 @@ def first_line_per_order(candidates: DataFrame, stored_orders: DataFrame | None
 
 
 def check_lines(lines: DataFrame, product_master: DataFrame, customer_master: DataFrame,
-                broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Typed data lines, enriched, with every reason but ``duplicate_order_id``.
 
     Adds ``raw_record``: the line's non-null fields joined with commas.
     """
-    checked = with_reasons(enrich(lines, product_master, customer_master, broadcast_rows))
+    checked = with_reasons(enrich(lines, product_master, customer_master, broadcast_bytes))
     raw = raw_record(*[f"raw_{n}" for n in FEED_FIELDS], "raw_extra")
     return checked.withColumn("raw_record", raw)
 
@@ -163,10 +163,10 @@ def resolve_duplicates(checked: DataFrame, stored_orders: DataFrame | None = Non
 
 def validate(lines: DataFrame, product_master: DataFrame, customer_master: DataFrame,
              stored_orders: DataFrame | None = None,
-             broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+             broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Every typed data line with its enrichment, sale and final ``reason``.
 
     ``reason`` is null for lines that load.
     """
     return resolve_duplicates(
-        check_lines(lines, product_master, customer_master, broadcast_rows), stored_orders)
+        check_lines(lines, product_master, customer_master, broadcast_bytes), stored_orders)

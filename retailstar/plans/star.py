@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.functions.calendar import calendar_parts
-from retailstar.operators.joins import DEFAULT_BROADCAST_ROWS
+from retailstar.operators.joins import DEFAULT_BROADCAST_BYTES
 from retailstar.operators.latest import latest_per_key
 from retailstar.operators.validate import check_lines, resolve_duplicates
 from retailstar.schemas import (DIM_CUSTOMER_COLUMNS, DIM_PRODUCT_COLUMNS, DIM_TIME_COLUMNS,
@@ -110,7 +110,7 @@ class Star:
 
 def validated_lines(feed: DataFrame, product_master: DataFrame, customer_master: DataFrame,
                     stored_orders: DataFrame | None = None, materialize: bool = True,
-                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Validate distinct data lines of ``feed``; optionally checkpoint the result.
 
     The validated lines feed five outputs, so by default they are written once
@@ -118,7 +118,7 @@ def validated_lines(feed: DataFrame, product_master: DataFrame, customer_master:
     the checked lines are written before duplicate orders are resolved, since
     that step reads them twice (a grouped minimum and a join back).
     """
-    checked = check_lines(data_lines(feed), product_master, customer_master, broadcast_rows)
+    checked = check_lines(data_lines(feed), product_master, customer_master, broadcast_bytes)
     if not materialize:
         return resolve_duplicates(checked, stored_orders)
     checked = checked.checkpoint(eager=True)
@@ -127,9 +127,9 @@ def validated_lines(feed: DataFrame, product_master: DataFrame, customer_master:
 
 def star_from_inputs(feed: DataFrame, product_master: DataFrame, customer_master: DataFrame,
                      materialize: bool = True,
-                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Star:
+                     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> Star:
     return Star(validated_lines(feed, product_master, customer_master, None, materialize,
-                                broadcast_rows))
+                                broadcast_bytes))
 
 
 @dataclass

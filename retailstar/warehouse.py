@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailstar.operators.joins import DEFAULT_BROADCAST_ROWS
+from retailstar.operators.joins import DEFAULT_BROADCAST_BYTES
 from retailstar.operators.latest import latest_per_key
 from retailstar.operators.validate import check_lines, resolve_duplicates
 from retailstar.plans.star import (LINEAGE, customer_rows, fact_rows, product_rows,
@@ -231,7 +231,7 @@ class Warehouse:
 
     def load_batch(self, feed: DataFrame, product_master: DataFrame,
                    customer_master: DataFrame, batch_id: int,
-                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> dict:
+                   broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> dict:
         """Validate and load one batch of landed lines; returns its counts.
 
         Steps: collapse copies of a line; mark lines that earlier batches
@@ -256,7 +256,7 @@ class Warehouse:
         fresh = marked.where(~F.col("skipped") & ~F.col("ignored")).drop(
             "copies", "skipped", "ignored")
         checked = self._stage(check_lines(data_lines(fresh, deduplicate=False), product_master,
-                                          customer_master, broadcast_rows), staging, "checked")
+                                          customer_master, broadcast_bytes), staging, "checked")
         bounds = checked.where(F.col("reason").isNull()).agg(
             F.min("order_id").alias("lo"), F.max("order_id").alias("hi")).collect()[0]
         stored = None

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from retailstar.operators.joins import lookup_join
+from retailstar.operators.joins import ROW_BYTES, byte_size, lookup_join
 from retailstar.operators.latest import latest_per_key
 from retailstar.operators.sketches import merge_heavy_hitters
 
@@ -17,7 +17,7 @@ def test_salted_join_equals_broadcast_join(spark):
     lookup = spark.createDataFrame([(k, f"name{k}") for k in range(1, 15)],
                                    "key bigint, name string")
     small = lookup_join(lines, lookup, "key", "left")
-    salted = lookup_join(lines, lookup, "key", "left", broadcast_rows=0, salt_buckets=8)
+    salted = lookup_join(lines, lookup, "key", "left", broadcast_bytes=0, salt_buckets=8)
     a = Counter(tuple(r) for r in small.collect())
     b = Counter(tuple(r) for r in salted.collect())
     assert a == b and sum(a.values()) == 3000
@@ -52,5 +52,9 @@ def test_heavy_hitters_within_bound(spark):
 def test_lookup_too_large_to_broadcast_keeps_lines_without_a_key(spark):
     lines = spark.createDataFrame([(i, None if i % 3 else i % 5) for i in range(300)], "n long, k long")
     lookup = spark.createDataFrame([(k, f"name {k}") for k in range(4)], "k long, name string")
-    large, small = (lookup_join(lines, lookup, "k", broadcast_rows=n) for n in (0, 10))
+    large, small = (lookup_join(lines, lookup, "k", broadcast_bytes=n) for n in (0, 10_000))
     assert sorted(map(str, large.collect())) == sorted(map(str, small.collect()))
+
+
+def test_long_texts_count_in_full_towards_a_broadcast(spark):
+    assert byte_size(spark.createDataFrame([(1, "é" * 1000), (2, None)], "k long, name string")) == 2000 + 2 * ROW_BYTES
