@@ -143,11 +143,17 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 10.0) -> Da
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of `docs(text, ...)` whose text has letters of some language, all columns unchanged."""
+    """The rows of `docs(text, ...)` whose text has letters of some language, all columns unchanged.
+
+    A model that learned no language, as from a table without labels, keeps every text that has letters.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = shared.value
         for batch in batches:
-            yield batch.filter(pa.array([bool(shared.value.mixture(t.as_py() or "")) for t in batch["text"]], pa.bool_()))
+            texts = (t.as_py() or "" for t in batch["text"])
+            known = [len(found.mixture(t) if found.languages else trigram_counts(t)[0]) > 0 for t in texts]
+            yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

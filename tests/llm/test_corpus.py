@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -180,6 +181,12 @@ def test_languages_are_told_apart_on_held_out_documents(spark, data_dir):
     assert model.mixture("12 + 3 ...") == []
 
 
+def test_texts_with_letters_stay_when_no_row_has_a_language_label(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()
+    assert sorted(r.text for r in kept) == sorted(text for _, text in TEXTS if re.search("[a-z]", text or "", re.I))
+
+
 def test_licences_are_found_whole_and_in_part(spark):
     mit = LICENCE_TEMPLATES["MIT"]
     rows = [(1, f"é intro. {mit} More."), (2, mit.replace("free of charge, ", "").replace("merge", "blend")),
