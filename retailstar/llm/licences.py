@@ -114,12 +114,14 @@ class LicenceIndex:
                 coverage = matched / len(expected)
                 if coverage >= least:
                     span = (start + words[shift + first].start(), start + words[shift + end - 1].end())
+                    # Words that only the template or only the text has speak against the match.
+                    fit = matched - (len(expected) - matched) - (end - first - matched)
                     key = (name, span[0])
-                    found[key] = max(found.get(key, (0.0, 0)), (coverage, span[1]))
-        # Templates that share words overlap: the best covered and then the longest stands.
+                    found[key] = max(found.get(key, (-len(expected), 0.0, 0)), (fit, coverage, span[1]))
+        # Templates that share words overlap: the one that explains most words of the text stands.
         kept: list[tuple[str, float, int, int]] = []
-        for _, _, start, end, name, found_share in sorted(
-                (-share, start - end, start, end, name, share) for (name, start), (share, end) in found.items()):
+        for _, _, _, start, end, name, found_share in sorted(
+                (-fit, -share, start - end, start, end, name, share) for (name, start), (fit, share, end) in found.items()):
             if all(end <= other_start or start >= other_end for _, _, other_start, other_end in kept):
                 kept.append((name, found_share, start, end))
         return sorted(kept, key=lambda match: match[2])

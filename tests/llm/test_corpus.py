@@ -197,6 +197,14 @@ def test_licences_are_found_whole_and_in_part(spark):
     assert whole.coverage == 1 and rows[0][1][whole.start:whole.end] == mit.rstrip(".")
 
 
+def test_each_licence_is_told_from_those_that_share_its_words():
+    index = licences.LicenceIndex(LICENCE_TEMPLATES)
+    assert {f"CC-BY{x}-4.0" for x in ("", "-SA", "-NC", "-ND", "-NC-SA", "-NC-ND")} <= set(LICENCE_TEMPLATES)
+    for name, text in LICENCE_TEMPLATES.items():
+        found = index.matches(f"Some words before. {text} Some words after.", 0.8)
+        assert [(licence, coverage) for licence, coverage, _, _ in found] == [(name, 1.0)]
+
+
 def test_shared_passages_stay_in_one_document(spark):
     passage = " ".join(f"p{i}" for i in range(60))
     rows = [(1, "short\n" + passage), (2, passage + "\nshort"), (3, passage.replace("p30", "q")), (4, "short\n" + BASE), (5, None)]
