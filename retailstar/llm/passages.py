@@ -1,17 +1,26 @@
-"""Passages that several documents share, found by MinHash banding of paragraphs.
+"""Passages that several documents share: similar paragraphs, and equal runs of words anywhere.
 
 Paragraphs are lines of enough words. Bands are short, which finds nearly every
 similar pair, and exact Jaccard similarity confirms what collides. Connected
 components of similar paragraphs are passages; each stays in one document only.
+
+Inside longer lines, a passage is a run of words that stands at several places.
+Of every few neighbouring word n-grams the one with the smallest hash is a mark, so
+equal runs have equal marks. Only runs whose mark occurs again are compared, each as
+a whole. A run stays at its first place; runs that follow each other are one passage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailstar.llm.hashing import runs, words
 from retailstar.llm.near_dedup import Rule, near_duplicates
 from retailstar.llm.staging import staged
 
@@ -20,34 +29,103 @@ PARAGRAPH_RULE = Rule(similarity=Fraction(4, 5), bands=16, rows=4)
 
 
 def paragraphs(docs: DataFrame, least_words: int) -> DataFrame:
-    """Lines of at least `least_words` words: doc_id, start and end in code points, and text."""
+    """Lines of at least `least_words` words: doc_id, text_id, start and end in code points, and text."""
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
     steps = F.aggregate(
         lines, F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<bigint>").alias("starts")),
         lambda state, line: F.struct((state["at"] + F.length(line) + 1).alias("at"),
                                      F.concat(state["starts"], F.array(state["at"])).alias("starts")),
         lambda state: state["starts"])
-    rows = docs.select("doc_id", F.explode(F.arrays_zip(lines.alias("text"), steps.alias("start"))).alias("p"))
+    rows = docs.select("doc_id", "text_id", F.explode(F.arrays_zip(lines.alias("text"), steps.alias("start"))).alias("p"))
     enough = rf"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{least_words - 1}}}[^\x20\x09-\x0D]"
-    return rows.select("doc_id", "p.start", (F.col("p.start") + F.length("p.text")).alias("end"), "p.text").where(
+    return rows.select("doc_id", "text_id", "p.start", (F.col("p.start") + F.length("p.text")).alias("end"), "p.text").where(
         F.col("text").rlike(enough))
 
 
+def _marks(hashes: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's word n-grams, and for every run of `least_words` words which n-gram is its mark."""
+    size = max(1, 3 * least_words // 5)
+    if len(hashes) < least_words:
+        return hashes[:0], np.empty(0, dtype=np.int64)
+    grams = runs(hashes, size)
+    windows = np.lib.stride_tricks.sliding_window_view(grams, least_words - size + 1)
+    return grams, windows.argmin(axis=1) + np.arange(len(windows))
+
+
+def _repeated_runs(texts: DataFrame, least_words: int) -> DataFrame:
+    """Runs of words of texts(doc_id, text_id, text) whose mark occurs again: doc_id, text_id, at, key, start and end."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, keys = [], [np.empty(0, dtype=np.uint64)]
+            for text in batch["text"]:
+                grams, marks = _marks(words((text.as_py() or "").encode())[2], least_words)
+                keys.append(grams[np.unique(marks)])
+                counts.append(len(keys[-1]))
+            ids = np.repeat(batch["text_id"].to_numpy(), counts)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(keys).view(np.int64))], ["text_id", "mark"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text_id, text, repeated in zip(*batch.columns, strict=True):
+                raw = text.as_py().encode()
+                starts, ends, hashes = words(raw)
+                grams, marks = _marks(hashes, least_words)
+                at = np.flatnonzero(np.isin(grams[marks], repeated.values.to_numpy().view(np.uint64)))
+                points = np.append(0, np.cumsum((np.frombuffer(raw, dtype=np.uint8) & 0xC0) != 0x80))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([doc_id.as_py()] * len(at), pa.int64()), pa.array([text_id.as_py()] * len(at), pa.int64()), pa.array(at),
+                     pa.array(runs(hashes, least_words)[at].view(np.int64)), pa.array(points[starts[at]]),
+                     pa.array(points[ends[at + least_words - 1]])], ["doc_id", "text_id", "at", "key", "start", "end"])
+
+    marks = staged(texts.select("text_id", "text").mapInArrow(mark, "text_id long, mark long"), "marks")
+    again = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
+    repeated = marks.join(again.hint("merge"), "mark").groupBy("text_id").agg(F.collect_set("mark").alias("marks"))
+    return texts.join(repeated.hint("merge"), "text_id").select("doc_id", "text_id", "text", "marks").mapInArrow(
+        cut, "doc_id long, text_id long, at long, key long, start long, end long")
+
+
+def repeated_runs(texts: DataFrame, least_words: int) -> DataFrame:
+    """Longest runs of at least `least_words` equal words at several places of texts(doc_id, text_id, text).
+
+    Returns the columns of `shared_passages` and text_id. Every word of a removed run stays at an earlier place.
+    """
+    found = staged(_repeated_runs(texts, least_words), "runs")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id", "at")
+    first = (found.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+             .select("key", "first"))
+    # First places that follow each other in a text are one passage, named by where it begins.
+    order = Window.partitionBy("first.text_id").orderBy("first.at")
+    first = first.withColumn("passage_id", F.xxhash64("first.text_id", F.col("first.at") - F.row_number().over(order)))
+    placed = found.join(first.hint("merge"), "key").withColumn("removed", place != F.col("first"))
+    whole = ["doc_id", "text_id", "passage_id", "removed"]
+    order = Window.partitionBy("text_id", "passage_id", "removed").orderBy("at")
+    return (placed.withColumn("stretch", F.col("at") - F.dense_rank().over(order)).groupBy(*whole, "stretch")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.first("first.doc_id").alias("keep_doc_id"))
+            .select("doc_id", "start", "end", "passage_id", "keep_doc_id", "removed", "text_id"))
+
+
 def shared_passages(docs: DataFrame, least_words: int = 20, rule: Rule = PARAGRAPH_RULE) -> DataFrame:
     """Passages of `docs(doc_id, text, ...)` that occur more than once.
 
     Returns one row per occurrence: doc_id, start and end in code points,
     passage_id, keep_doc_id (the smallest doc_id that has the passage) and removed
-    (false for the first occurrence in that document only). Null and empty texts
-    have no passages; other columns are ignored.
+    (false for the first occurrence in that document only). Similar paragraphs are
+    passages as a whole. Equal runs of words are reported where no paragraph that is
+    reported already says the same of them. Null and empty texts have no passages;
+    other columns are ignored.
     """
-    found = paragraphs(docs, least_words).withColumn("id", F.monotonically_increasing_id())
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("text_id"), "text")
+    found = paragraphs(texts, least_words).withColumn("id", F.monotonically_increasing_id())
     found = staged(found, "paragraphs")
     groups = near_duplicates(found.select(F.col("id").alias("doc_id"), "text"), rule).select(
         F.col("doc_id").alias("id"), F.col("component_id").alias("passage_id"))
     placed = found.drop("text").join(groups, "id")
     first = (placed.groupBy("passage_id").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "id")).alias("keep"))
              .where("n > 1"))
-    return placed.join(first, "passage_id").select(
+    similar = staged(placed.join(first, "passage_id").select(
         "doc_id", "start", "end", "passage_id", F.col("keep.doc_id").alias("keep_doc_id"),
-        (F.col("id") != F.col("keep.id")).alias("removed"))
+        (F.col("id") != F.col("keep.id")).alias("removed"), "text_id"), "similar-paragraphs")
+    equal, known = repeated_runs(texts, least_words).alias("equal"), similar.alias("known")
+    inside = ((F.col("equal.text_id") == F.col("known.text_id")) & (F.col("equal.start") >= F.col("known.start"))
+              & (F.col("equal.end") <= F.col("known.end")) & (F.col("equal.removed") <= F.col("known.removed")))
+    return similar.union(equal.join(known, inside, "left_anti")).drop("text_id")

@@ -212,6 +212,17 @@ def test_shared_passages_stay_in_one_document(spark):
     assert sorted((r.doc_id, r.start, r.removed) for r in found) == [(1, 6, False), (2, 0, True), (3, 0, True)]
 
 
+def test_passages_are_found_inside_longer_lines(spark):
+    # Made-up texts: 50 shared words in the middle of lines that otherwise differ.
+    passage = " ".join(f"p{i}" for i in range(50))
+    lines = {i: (" ".join(f"é{i}a{w}" for w in range(10 * i)), " ".join(f"b{i}z{w}" for w in range(40))) for i in (1, 2, 3)}
+    rows = [(i, f"{before} {passage} {after}") for i, (before, after) in lines.items()] + [(4, " ".join(f"c{w}" for w in range(90)))]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, rows[r.doc_id - 1][1][r.start:r.end], r.keep_doc_id, r.removed) for r in found) == [
+        (i, passage, 1, i > 1) for i in (1, 2, 3)]
+    assert len({r.passage_id for r in found}) == 1
+
+
 def test_empty_tables_give_empty_results(spark, docs, path):
     none = docs.limit(0)
     for result in (exact_dedup.exact_copies(none), near_dedup.near_duplicates(none), packing.pack_documents(none, path),
