@@ -1,10 +1,11 @@
 """Removal of personal data and of the terms that give it away.
 
 Patterns find the personal data itself: addresses, phone and card numbers. A term
-next to it can reveal it even when it is masked. How strongly is measured over the
-whole corpus: the pointwise mutual information between the term and the protected
-value, as a share of the information that the value itself carries. Terms above a
-threshold are generalised, and those that give the value away completely are removed.
+in the same document can reveal it even when it is masked. How strongly is measured
+over the whole corpus: the pointwise mutual information between the term and the
+protected value, as a share of the information that the value itself carries. Terms
+above a threshold are generalised, and those that give the value away completely are
+removed, wherever they stand.
 
 All of it is column expressions, joins and sums; no Python runs on the executors.
 """
@@ -34,10 +35,10 @@ _IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _SPAN = "kind string, start long, end long, value string"
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, value: string>>"
 
-#: Characters on each side of a protected value in which terms are looked for.
+#: Characters on each side of a protected value that tell copies of a passage from different ones.
 CONTEXT = 48
-_WORD = r"\p{L}{4,}+"
-_CONTEXT_WORD = r"(?<=[^\p{L}])\p{L}{4,}+(?=[^\p{L}])"
+#: Words of three letters, and of two if they begin with a capital or their script has none, as short names do.
+_WORD = r"(?<!\p{L})(?:\p{L}{3,}+|\p{Lu}\p{L}|\p{Lo}{2})(?!\p{L})"
 
 
 def _digits(value: Column) -> Column:
@@ -65,9 +66,10 @@ def _valid_span(kind: str) -> Callable[[Column], Column]:
     return lambda span: _valid(kind, span["value"])
 
 
-def located(text: Column, pattern: str, kind: str) -> Column:
+def located(text: Column, pattern: str | Column, kind: str) -> Column:
     """All leftmost matches of a pattern with their positions, in code points."""
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    values = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values))
     steps = F.zip_with(gaps, values, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
 
@@ -92,24 +94,18 @@ def protected_spans(text: Column) -> Column:
     return F.concat(*found)
 
 
-def _context_terms(mentions: DataFrame) -> DataFrame:
-    """One row per word near a protected value, with its position in the text."""
-    sides = []
-    for side in ("left", "right"):
-        words = mentions.select("text_id", "entity", "context", F.col(f"{side}_at").alias("at"),
-                                F.explode(located(F.col(side), _CONTEXT_WORD, TERM)).alias("word"))
-        sides.append(words.select("text_id", "entity", "context", F.lower("word.value").alias("term"),
-                                  (F.col("at") + F.col("word.start")).alias("start"),
-                                  (F.col("at") + F.col("word.end")).alias("end")))
-    return sides[0].union(sides[1])
+def _terms(text: Column) -> Column:
+    """The different words of a text that can be terms, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), F.lower))
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.85, least_contexts: int = 3) -> DataFrame:
     """Personal data and the terms that reveal it in every whole text of `docs(doc_id, text, ...)`.
 
-    A term is reported near a protected value that it reveals at `threshold` or
-    more, if at least `least_contexts` different passages have the two together;
-    copies of a passage count once. Returns one row per input row: doc_id, text_id
+    A term reveals a protected value at `threshold` or more if documents with the term
+    have the value that often, and the value stands in at least `least_contexts`
+    different passages there; copies of a passage count once. Such a term is reported
+    wherever it stands, also in texts without the value. Returns one row per input row: doc_id, text_id
     (a digest of the text), spans (personal data by kind and position) and terms
     (spans of kind `term`, or `removed` for complete disclosure). Null texts count
     as empty. Other columns are ignored.
@@ -117,44 +113,44 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.85, least_contexts:
     text = F.coalesce(F.col("text"), F.lit(""))
     around = F.transform("spans", lambda s: F.struct(
         F.concat_ws(":", s["kind"], F.lower(s["value"])).alias("entity"),
-        F.concat(F.when(s["start"] <= CONTEXT, " ").otherwise(""), F.substring(
-            text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT)).cast("int")),
-            F.lit(" ")).alias("left"),
-        F.when(s["start"] <= CONTEXT, -1).otherwise(s["start"] - CONTEXT).alias("left_at"),
-        F.concat(F.lit(" "), F.substring(text, s["end"] + 1, F.lit(CONTEXT)),
-                 F.when(s["end"] + CONTEXT >= F.length(text), " ").otherwise("")).alias("right"),
-        (s["end"] - 1).alias("right_at")))
+        F.xxhash64(F.substring(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT)).cast("int")),
+                   F.substring(text, s["end"] + 1, F.lit(CONTEXT))).alias("context")))
     found = staged(docs.select("doc_id", F.md5(text).alias("text_id"), protected_spans(text).alias("spans"), "text")
                    .withColumn("around", around).drop("text"), "personal-data")
 
     total = found.count()
-    mentions = found.select("text_id", F.explode("around").alias("m")).select("text_id", "m.*")
-    mentions = mentions.withColumn("context", F.xxhash64("left", "right"))
     # Copies of a text say the same: count them once per text, then as many documents as there are copies.
     copies = found.where("size(spans) > 0").groupBy("text_id").agg(F.count("*").alias("copies"))
-    distinct = mentions.dropDuplicates(["text_id", "entity", "left_at"]).join(copies, "text_id")
-    entities = (distinct.groupBy("entity", "text_id").agg(F.first("copies").alias("copies"))
-                .groupBy("entity").agg(F.sum("copies").alias("with_entity")))
-    near = _context_terms(distinct).join(copies, "text_id")
-    pairs = (near.groupBy("entity", "term", "text_id")
-             .agg(F.first("copies").alias("copies"), F.min("context").alias("context"))
-             .groupBy("entity", "term").agg(F.sum("copies").alias("together"), F.countDistinct("context").alias("contexts"))
+    mentions = (found.select("text_id", F.explode("around").alias("m")).groupBy("text_id", "m.entity")
+                .agg(F.min("m.context").alias("context")).join(copies, "text_id"))
+    # A value in fewer passages than a term must share with it has no terms.
+    entities = (mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.countDistinct("context").alias("contexts"))
+                .where(F.col("contexts") >= least_contexts).select("entity", "with_entity"))
+    mentions = staged(mentions.join(entities.select("entity"), "entity"), "mentions")
+    texts = docs.select(F.md5(text).alias("text_id"), text.alias("text"))
+    words = (texts.join(mentions.select("text_id").distinct(), "text_id", "left_semi").dropDuplicates(["text_id"])
+             .select("text_id", F.explode(_terms(F.col("text"))).alias("term")))
+    pairs = (mentions.join(words, "text_id").groupBy("entity", "term", "context").agg(F.sum("copies").alias("copies"))
+             .groupBy("entity", "term").agg(F.sum("copies").alias("together"), F.count("*").alias("contexts"))
              .where(F.col("contexts") >= least_contexts))
 
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
-    with_term = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    with_term = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     # Mutual information over the value's own: 1 where the term never occurs without the value.
     share = 1 + F.log(F.col("together") / F.col("with_term")) / F.log((F.lit(total) + 1) / F.col("with_entity"))
-    revealing = (pairs.join(with_term, "term").join(entities, "entity")
-                 .withColumn("disclosure", share).where(F.col("disclosure") >= threshold)
-                 .select("entity", "term", "disclosure"))
-    kind = F.when(F.col("disclosure") >= 1, TERM_REMOVED).otherwise(TERM)
-    terms = (near.join(revealing, ["entity", "term"]).groupBy("text_id", "start", "end")
-             .agg(F.max("disclosure").alias("disclosure"), F.first("term").alias("value"))
-             .groupBy("text_id").agg(F.array_sort(F.collect_list(F.struct(
-                 kind.alias("kind"), F.col("start").cast("long").alias("start"), F.col("end").cast("long").alias("end"), "value"))).alias("terms")))
+    revealing = staged(pairs.join(with_term, "term").join(entities, "entity").withColumn("disclosure", share)
+                       .where(F.col("disclosure") >= threshold).groupBy("term").agg(F.max("disclosure").alias("disclosure")), "revealing")
+
+    hits = (texts.select("text_id", F.explode(_terms(F.col("text"))).alias("term")).join(revealing, "term")
+            .groupBy("text_id").agg(F.collect_set(F.struct("term", "disclosure")).alias("known")))
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("known.term", "|"), F.lit(r")(?!\p{L})"))
+    disclosure = F.map_from_entries("known")
+    terms = (texts.join(hits, "text_id").dropDuplicates(["text_id"])
+             .select("text_id", F.transform(located(F.col("text"), pattern, TERM), lambda t: t.withField(
+                 "kind", F.when(disclosure[F.lower(t["value"])] >= 1, TERM_REMOVED).otherwise(TERM))
+                 .withField("value", F.lower(t["value"]))).alias("terms")))
+    outside = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     return (found.select("doc_id", "text_id", "spans").join(terms, "text_id", "left")
-            .withColumn("terms", F.coalesce("terms", F.array().cast(_SPANS))))
+            .withColumn("terms", F.coalesce(outside, F.array().cast(_SPANS))))
 
 
 def _masked(text: Column, spans: Column) -> Column:
@@ -174,9 +170,9 @@ def _masked(text: Column, spans: Column) -> Column:
 def without_personal_data(docs: DataFrame, threshold: float = 0.85, least_contexts: int = 3) -> DataFrame:
     """`docs` with personal data masked in `text` and revealing terms generalised or removed.
 
-    Rows and other columns stay as they are, and so do texts without personal data.
+    Rows and other columns stay as they are, and so do texts without personal data or such terms.
     """
-    found = find_personal_data(docs, threshold, least_contexts).where("size(spans) > 0")
+    found = find_personal_data(docs, threshold, least_contexts).where("size(spans) + size(terms) > 0")
     found = found.groupBy("text_id").agg(F.first(F.concat("spans", "terms")).alias("spans"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.md5(F.coalesce("text", F.lit(""))).alias("text_id"))
     masked = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_masked(F.col("row.text"), F.col("spans")))

@@ -113,6 +113,17 @@ def test_terms_that_only_occur_with_a_protected_value_are_removed(spark):
     assert terms == {"zebulon"}
 
 
+def test_revealing_terms_are_masked_wherever_they_stand(spark):
+    # Made-up people and addresses: short names far from the address, and in a text without it.
+    far = "note from someone with regards number " * 5
+    rows = [(i, f"Ann {far} {'abcdefgh'[i]} ann.b@mail.example {'abcdefgh'[i]} {far} 王芳") for i in range(7)]
+    rows += [(8, f"{far} Ann, {far}")] + [(i, far) for i in range(10, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.without_personal_data(docs).collect()}
+    assert masked[8] == f"{far} [TERM], {far}" and masked[10] == far
+    assert masked[0] == f"[TERM] {far} a [EMAIL] a {far} "
+
+
 def test_tokens_match_the_tokenizers_library_and_decode_to_the_text(docs, path):
     library, expected = Tokenizer.from_file(path), {}
     for i, text in TEXTS:
