@@ -192,6 +192,16 @@ def test_languages_are_told_apart_on_held_out_documents(spark, data_dir):
     assert model.mixture("12 + 3 ...") == []
 
 
+def test_rare_languages_are_learned_and_copies_count_once(spark):
+    # Made-up languages: one with many texts, one with two.
+    rows = [(f"the thing and that {i} {'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]}", "en") for i in range(3000)]
+    rows += [("ügel öß zwölf", "de"), ("größe für übel", "de")]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), 30)
+    assert model.languages == ("de", "en") and model.mixture("zwölf größe")[0][0] == "de"
+    copied = language.train(spark.createDataFrame(rows + rows[:1] * 500 + rows[-1:] * 500, "text string, lang string"), 30)
+    assert np.array_equal(model.probabilities, copied.probabilities)
+
+
 def test_texts_with_letters_stay_when_no_row_has_a_language_label(spark, docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()
