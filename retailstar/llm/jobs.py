@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailstar.llm import (exact_dedup, language, licences, near_dedup, packing, passages, personal_data, tokenizer,
-                            vector_search, web_archive, word_bpe)
+from retailstar.llm import (exact_dedup, language, licences, mixing, near_dedup, packing, passages, personal_data, tokenizer,
+                            vector_codes, vector_search, web_archive, word_bpe)
 from retailstar.llm.licence_templates import LICENCE_TEMPLATES
+from retailstar.llm.staging import staged
+from retailstar.operators.joins import lookup_join
 from retailstar.session import work_dir
 
 
@@ -91,3 +93,24 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     web_archive.write_archives(_table(spark, folder, "pages"), path)
     return web_archive.read_archives(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A 4-byte code for every vector, its error, the error of all vectors with its label, and a digest of the codebooks."""
+    vectors = _table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), "label", vector_search.whole_components("embedding").alias("vector"))
+    codes, codebooks = vector_codes.compress(vectors)
+    codes = staged(codes.withColumn("label", F.coalesce("label", F.lit(""))), "codes")
+    totals = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return lookup_join(codes, totals, "label", "inner").select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error",
+        F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of one and a half times all words takes from every document, sources weighing 3, 1, 2 in turn."""
+    docs = _table(spark, folder, "documents")
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))  # a row per source
+    weights = docs.select("source").distinct().select("source", F.element_at(F.array(*map(F.lit, (2, 3, 1))), place % 3 + 1).alias("weight"))
+    return mixing.mix(docs, weights, share=1.5, most=2).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
