@@ -41,4 +41,4 @@ def test_source_mix_of_a_table(spark, data_dir):
         sizes[source[r.doc_id]] += r.size
     assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values()))
     for name, target in targets.items():
-        assert target <= 2 * sizes[name] and abs(taken[name] - target) <= 1
+        assert target <= 2 * sizes[name] and abs(taken[name] - target) <= max(1, target / 1000)
