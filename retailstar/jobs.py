@@ -27,8 +27,8 @@ from retailstar.warehouse import Warehouse
 REPORT_YEAR = 2019
 # Lines landing before this instant form the first load of the incremental jobs.
 FIRST_LOAD_CUTOFF = "2019-01-01 00:00:00"
-# The delivery replayed by the replay job: lines landing in this year.
-REPLAY_YEAR = 2019
+# The deliveries that the withdrawal job takes back landed from the first instant until before the second.
+WITHDRAWN_PERIOD = ("2019-03-01 00:00:00", "2019-04-01 00:00:00")
 
 
 def _inputs(spark: SparkSession, folder: str) -> Inputs:
@@ -172,15 +172,17 @@ def stored_star(spark: SparkSession, folder: str) -> "_StoredStar":
     return _StoredStar(wh)
 
 
-def _two_step_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """Load lines landing before the cutoff, then the rest as a second batch."""
+def _two_step_warehouse(spark: SparkSession, folder: str, repeat_last: bool = False) -> Warehouse:
+    """Load lines landing before the cutoff, then the rest as a second batch, which may run twice."""
     i = _inputs(spark, folder)
     wh = Warehouse.open(spark, work_dir(spark, "warehouse"))
     cutoff = F.lit(FIRST_LOAD_CUTOFF).cast("timestamp_ntz")
     wh.load_batch(i.feed.where(F.col("arrived_at") < cutoff), i.product_master,
                   i.customer_master, batch_id=wh.next_backfill_batch_id())
-    wh.load_batch(i.feed.where(F.col("arrived_at") >= cutoff), i.product_master,
-                  i.customer_master, batch_id=wh.next_backfill_batch_id())
+    second = wh.next_backfill_batch_id()
+    for _ in range(1 + repeat_last):
+        wh.load_batch(i.feed.where(F.col("arrived_at") >= cutoff), i.product_master,
+                      i.customer_master, batch_id=second)
     return wh
 
 
@@ -205,29 +207,48 @@ def incremental_file_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_file_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load everything, then load one year's delivery again; the star must not change."""
-    i = _inputs(spark, folder)
-    wh = _loaded_warehouse(spark, folder)
-    again = i.feed.where(F.year("arrived_at") == REPLAY_YEAR)
-    wh.load_batch(again, i.product_master, i.customer_master,
-                  batch_id=wh.next_backfill_batch_id())
-    return wh.fact_sales()
+    """Load all lines in two batches, then run the second again; it replaces its own rows."""
+    return _two_step_warehouse(spark, folder, repeat_last=True).fact_sales()
 
 
 def rebuild_star_from_scratch(spark: SparkSession, folder: str) -> DataFrame:
-    """Reset a warehouse that holds an earlier load, then reload all lines."""
+    """Drop a warehouse that holds an earlier load, its stream progress included, and reload all lines."""
     i = _inputs(spark, folder)
     location = work_dir(spark, "warehouse")
     old = Warehouse.open(spark, location)
     cutoff = F.lit(FIRST_LOAD_CUTOFF).cast("timestamp_ntz")
     old.load_batch(i.feed.where(F.col("arrived_at") < cutoff), i.product_master,
                    i.customer_master, batch_id=old.next_backfill_batch_id())
-    wh = Warehouse.open(spark, location, reset=True)
+    wh = Warehouse.open(spark, location, reset=True, free=True)
     wh.load_batch(i.feed, i.product_master, i.customer_master,
                   batch_id=wh.next_backfill_batch_id())
     return wh.fact_sales()
 
 
+def compact_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact the dimensions after two loads and list every row that their folders then hold."""
+    wh = _two_step_warehouse(spark, folder)
+    wh.compact()
+    wh.free_superseded()
+    return wh.stored_dimension_rows()
+
+
+def withdraw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load everything, take one month's deliveries back out, and return the facts that are left."""
+    i = _inputs(spark, folder)
+    wh = _loaded_warehouse(spark, folder)
+    wh.withdraw(i.product_master, i.customer_master, *WITHDRAWN_PERIOD)
+    return wh.fact_sales()
+
+
+def retry_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Load everything, then the rejected lines that the latest product records make good."""
+    i = _inputs(spark, folder)
+    wh = _loaded_warehouse(spark, folder)
+    wh.retry_rejected(i.product_master, i.customer_master)
+    return wh.fact_sales()
+
+
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
     return _sj(stored_star(spark, folder)).drop("customer_id")
 

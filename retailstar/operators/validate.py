@@ -21,6 +21,8 @@ so a key holding a large share of the lines never lands in one task.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +46,44 @@ def _bad_number() -> Column:
     return c
 
 
-def enrich(lines: DataFrame, product_master: DataFrame, customer_master: DataFrame,
-           broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+@dataclass(frozen=True)
+class Lookups:
+    """Both masters grouped into lookup tables, and their sizes; made once, used by many batches."""
+
+    products: DataFrame
+    customers: DataFrame
+    product_bytes: int
+    customer_bytes: int
+
+    @classmethod
+    def of(cls, product_master: DataFrame, customer_master: DataFrame) -> Lookups:
+        deliveries = product_deliveries(product_master).select(
+            "product_id", F.col("delivered_at").alias("valid_from"), "valid_to",
+            F.lit(True).alias("product_found"), F.col("usable").alias("product_usable"),
+            "product_name", "price", "stored_price", "supplier_id", "supplier_name", "store_id",
+            "store_name")
+        customers = customer_lookup(customer_master).select(
+            "customer_id", F.lit(True).alias("customer_found"),
+            F.col("usable").alias("customer_usable"), "customer_name", "gender")
+        # The lookups are no larger than the raw masters.
+        return cls(deliveries, customers, byte_size(product_master), byte_size(customer_master))
+
+    def stored(self, folder: str) -> Lookups:
+        """The same lookups, written to `folder` once so that no later batch groups the masters again."""
+        def store(df: DataFrame, name: str) -> DataFrame:
+            df.write.parquet(f"{folder}/{name}")
+            return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+        return Lookups(store(self.products, "products"), store(self.customers, "customers"),
+                       self.product_bytes, self.customer_bytes)
+
+    def latest(self) -> Lookups:
+        """Only each product's last delivery, in force at all times."""
+        last = self.products.where(F.col("valid_to").isNull()).withColumn(
+            "valid_from", F.lit("0001-01-01 00:00:00").cast("timestamp_ntz"))
+        return Lookups(last, self.customers, self.product_bytes, self.customer_bytes)
+
+
+def enrich(lines: DataFrame, lookups: Lookups, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Attach the product delivery in force at ``arrived_at`` and the customer.
 
     ``lines`` are typed data lines (see :func:`retailstar.sources.feed.data_lines`).
@@ -53,26 +91,16 @@ def enrich(lines: DataFrame, product_master: DataFrame, customer_master: DataFra
     ``stored_price`` and the flags ``product_found``, ``product_usable``,
     ``customer_found`` and ``customer_usable``.  Keys match by integer value.
     """
-    deliveries = product_deliveries(product_master).select(
-        "product_id", F.col("delivered_at").alias("valid_from"), "valid_to",
-        F.lit(True).alias("product_found"), F.col("usable").alias("product_usable"),
-        "product_name", "price", "stored_price", "supplier_id", "supplier_name", "store_id",
-        "store_name")
-
     def in_force() -> Column:
         return ((F.col("arrived_at") >= F.col("valid_from"))
                 & (F.col("valid_to").isNull() | (F.col("arrived_at") < F.col("valid_to"))))
 
     spread = ["src_file", "src_line"]
-    # The lookups are no larger than the raw masters.
-    with_product = lookup_join(lines, deliveries, "product_id", "left", condition=in_force,
+    with_product = lookup_join(lines, lookups.products, "product_id", "left", condition=in_force,
                                salt_on=spread, broadcast_bytes=broadcast_bytes,
-                               right_bytes=byte_size(product_master))
-    customers = customer_lookup(customer_master).select(
-        "customer_id", F.lit(True).alias("customer_found"),
-        F.col("usable").alias("customer_usable"), "customer_name", "gender")
-    enriched = lookup_join(with_product, customers, "customer_id", "left", salt_on=spread,
-                           broadcast_bytes=broadcast_bytes, right_bytes=byte_size(customer_master))
+                               right_bytes=lookups.product_bytes)
+    enriched = lookup_join(with_product, lookups.customers, "customer_id", "left", salt_on=spread,
+                           broadcast_bytes=broadcast_bytes, right_bytes=lookups.customer_bytes)
     return enriched.drop("valid_from", "valid_to")
 
 
@@ -136,13 +164,13 @@ def first_line_per_order(candidates: DataFrame, stored_orders: DataFrame | None
         F.col("k.src_file").alias("src_file"), F.col("k.src_line").alias("src_line"))
 
 
-def check_lines(lines: DataFrame, product_master: DataFrame, customer_master: DataFrame,
+def check_lines(lines: DataFrame, lookups: Lookups,
                 broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Typed data lines, enriched, with every reason but ``duplicate_order_id``.
 
     Adds ``raw_record``: the line's non-null fields joined with commas.
     """
-    checked = with_reasons(enrich(lines, product_master, customer_master, broadcast_bytes))
+    checked = with_reasons(enrich(lines, lookups, broadcast_bytes))
     raw = raw_record(*[f"raw_{n}" for n in FEED_FIELDS], "raw_extra")
     return checked.withColumn("raw_record", raw)
 
@@ -159,14 +187,3 @@ def resolve_duplicates(checked: DataFrame, stored_orders: DataFrame | None = Non
     reason = F.when(F.col("reason").isNull() & F.col("kept").isNull(),
                     F.lit("duplicate_order_id")).otherwise(F.col("reason"))
     return out.withColumn("reason", reason).drop("kept")
-
-
-def validate(lines: DataFrame, product_master: DataFrame, customer_master: DataFrame,
-             stored_orders: DataFrame | None = None,
-             broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Every typed data line with its enrichment, sale and final ``reason``.
-
-    ``reason`` is null for lines that load.
-    """
-    return resolve_duplicates(
-        check_lines(lines, product_master, customer_master, broadcast_bytes), stored_orders)

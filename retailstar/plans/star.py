@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from retailstar.functions.calendar import calendar_parts
 from retailstar.operators.joins import DEFAULT_BROADCAST_BYTES
 from retailstar.operators.latest import latest_per_key
-from retailstar.operators.validate import check_lines, resolve_duplicates
+from retailstar.operators.validate import Lookups, check_lines, resolve_duplicates
 from retailstar.schemas import (DIM_CUSTOMER_COLUMNS, DIM_PRODUCT_COLUMNS, DIM_TIME_COLUMNS,
                                 FACT_COLUMNS)
 from retailstar.sources.feed import ARRIVAL_ORDER, data_lines, read_feed
@@ -118,7 +118,7 @@ def validated_lines(feed: DataFrame, product_master: DataFrame, customer_master:
     the checked lines are written before duplicate orders are resolved, since
     that step reads them twice (a grouped minimum and a join back).
     """
-    checked = check_lines(data_lines(feed), product_master, customer_master, broadcast_bytes)
+    checked = check_lines(data_lines(feed), Lookups.of(product_master, customer_master), broadcast_bytes)
     if not materialize:
         return resolve_duplicates(checked, stored_orders)
     checked = checked.checkpoint(eager=True)

@@ -97,8 +97,8 @@ def with_line_kind(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("data")))
 
 
-def typed_fields(lines: DataFrame) -> DataFrame:
-    """Parse the six text fields; keep the raw text for reporting rejects.
+def typed_fields(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse the six text fields; keep the raw text for reporting rejects, and the columns `keep`.
 
     Adds ``order_id``, ``product_id``, ``customer_id``, ``time_id`` (64-bit),
     ``quantity`` (32-bit), ``order_date`` (timestamp) and ``malformed``; the
@@ -106,7 +106,7 @@ def typed_fields(lines: DataFrame) -> DataFrame:
     """
     raw = {name: F.col(name).alias(f"raw_{name}") for name in FEED_FIELDS}
     return lines.select(
-        "src_file", "src_line", "arrived_at",
+        "src_file", "src_line", "arrived_at", *keep,
         *raw.values(), F.col("extra").alias("raw_extra"),
         parse_long("order_id").alias("order_id"),
         parse_order_date("order_date").alias("order_date"),
