@@ -15,11 +15,12 @@ from retailstar.operators.masters import current_products, master_problems, prod
 from retailstar.operators.quality import (column_limit_violations, foreign_key_violations,
                                           integrity_summary, not_null_violations,
                                           primary_key_violations)
+from retailstar.operators.validate import Lookups, check_lines
 from retailstar.plans import analysis, audits, reports
 from retailstar.plans.star import Inputs, Star
 from retailstar.schemas import FACT_COLUMNS
 from retailstar.session import prepare_session, work_dir
-from retailstar.sources.feed import transaction_lines
+from retailstar.sources.feed import data_lines, transaction_lines
 from retailstar.sources.masters import customer_records, price_table, product_records
 from retailstar.warehouse import Warehouse
 
@@ -40,6 +41,12 @@ def _star(spark: SparkSession, folder: str) -> Star:
     return _inputs(spark, folder).star()
 
 
+def _checked(spark: SparkSession, folder: str) -> DataFrame:
+    """All data lines, enriched and checked, without looking for orders that repeat."""
+    i = _inputs(spark, folder)
+    return check_lines(data_lines(i.feed), Lookups.of(i.product_master, i.customer_master))
+
+
 def _sj(star: Star) -> DataFrame:
     return reports.star_join(star.fact_sales, star.dim_product, star.dim_time)
 
@@ -97,19 +104,19 @@ def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.enrich_output(_star(spark, folder).validated)
+    return audits.enrich_output(_checked(spark, folder))
 
 
 def unmatched_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.unmatched(_star(spark, folder).validated)
+    return audits.unmatched(_checked(spark, folder))
 
 
 def check_column_limits(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.column_limit_breaks(_star(spark, folder).validated)
+    return audits.column_limit_breaks(_checked(spark, folder))
 
 
 def duplicate_order_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.duplicate_orders(_star(spark, folder).validated)
+    return audits.duplicate_orders(_checked(spark, folder))
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -142,12 +142,11 @@ def with_reasons(enriched: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
-def first_line_per_order(candidates: DataFrame, stored_orders: DataFrame | None = None) -> DataFrame:
-    """Line keys of the first candidate line of each order, in arrival order.
+def contested_orders(candidates: DataFrame, stored_orders: DataFrame | None = None) -> DataFrame:
+    """Orders that more than one line holds, and the line that keeps each: the first in arrival order.
 
     ``stored_orders`` (a column ``order_id``) are orders already in the fact
-    table; they come before any new line, so no new line of theirs is kept.
-    Returns ``src_file``, ``src_line`` of the kept lines.
+    table; they come before any new line, so their ``first.rank`` is 0 and no new line is kept.
     """
     new = candidates.select(
         "order_id",
@@ -159,9 +158,8 @@ def first_line_per_order(candidates: DataFrame, stored_orders: DataFrame | None
                      F.lit(None).cast("string").alias("src_file"),
                      F.lit(None).cast("int").alias("src_line")).alias("k"))
         new = new.unionByName(old)
-    first = new.groupBy("order_id").agg(F.min("k").alias("k"))
-    return first.where(F.col("k.rank") == 1).select(
-        F.col("k.src_file").alias("src_file"), F.col("k.src_line").alias("src_line"))
+    lines = new.groupBy("order_id").agg(F.min("k").alias("first"), F.count(F.lit(1)).alias("holders"))
+    return lines.where("holders > 1").select("order_id", "first")
 
 
 def check_lines(lines: DataFrame, lookups: Lookups,
@@ -178,12 +176,15 @@ def check_lines(lines: DataFrame, lookups: Lookups,
 def resolve_duplicates(checked: DataFrame, stored_orders: DataFrame | None = None) -> DataFrame:
     """Reject every loadable line but the first of its order as ``duplicate_order_id``.
 
-    The first line per order is found by a grouped minimum and joined back on
-    the unique line identity, so no key's lines are gathered in one task.
+    The first line per order is found by a grouped minimum, so no key's lines are
+    gathered in one task.  Only contested orders are joined back; as long as they
+    are few they are broadcast, and the lines stay where they are.
     """
-    kept = first_line_per_order(checked.where(F.col("reason").isNull()), stored_orders) \
-        .withColumn("kept", F.lit(True))
-    out = checked.join(kept, ["src_file", "src_line"], "left")
-    reason = F.when(F.col("reason").isNull() & F.col("kept").isNull(),
-                    F.lit("duplicate_order_id")).otherwise(F.col("reason"))
-    return out.withColumn("reason", reason).drop("kept")
+    loads = F.col("reason").isNull()
+    contested = contested_orders(checked.where(loads), stored_orders).withColumnRenamed("order_id", "contested_id")
+    lost = F.col("first").isNotNull() & ~F.struct("arrived_at", "src_file", "src_line").eqNullSafe(
+        F.when(F.col("first.rank") == 1, F.struct("first.arrived_at", "first.src_file", "first.src_line")))
+    # Lines rejected before, many of them without an order, take no part in the join.
+    settled = checked.where(loads).join(contested, F.col("order_id") == F.col("contested_id"), "left").withColumn(
+        "reason", F.when(lost, F.lit("duplicate_order_id"))).select(*checked.columns)
+    return settled.unionByName(checked.where(~loads))
