@@ -7,10 +7,13 @@
 2. Bands of bins are buckets. Buckets with one member end here. In the others the
    member that meets most others is the centre, and only links to the centre are
    candidates: as many as members, never their pairs.
-3. Candidates are confirmed on full shingle sets. In buckets that confirmed links
-   leave divided, members outside the first centre's group become centres too and
-   meet the members of other groups: a few at first, then more in each round, until
-   none is left. So each pair that shares a bucket is compared or already joined.
+3. Candidates are confirmed on full shingle sets. Where confirmed links leave a bucket
+   divided, each round draws one more centre from the groups that had none there, which
+   meets the members of all other groups: again no more candidates than members. In
+   small buckets all such members are centres at once. Rounds end when one finds no link.
+   Buckets differ in their centres, so a pair has as many chances as it shares buckets.
+   An exhaustive search instead makes all members centres that are not in the first
+   centre's group, at a cost that grows with the square of a bucket's unlike documents.
 4. Connected components of the confirmed links are the groups.
 """
 
@@ -32,7 +35,9 @@ from retailstar.llm.staging import staged
 
 #: Members that are compared with one copy of a centre's shingles.
 SPREAD = 256
-#: Centres that a divided bucket gets in the second round; each later round has this many times more.
+#: Buckets up to this size are searched in full.
+SMALL_BUCKET = 32
+#: Centres that an exhaustive search adds to a divided bucket at first; each later round has this many times more.
 FURTHER_CENTRES = 64
 
 
@@ -42,13 +47,14 @@ class Rule:
 
     `similarity` is the least Jaccard similarity of two shingle sets, exactly.
     With 21 bands of 6 bins, a pair at 0.85 shares no bucket once in 20,000 times
-    and a pair at 0.8 once in 500.
+    and a pair at 0.8 once in 500. `exhaustive` compares every pair that shares a bucket.
     """
 
     similarity: Fraction = Fraction(4, 5)
     shingle_words: int = 5
     bands: int = 21
     rows: int = 6
+    exhaustive: bool = False
 
 
 @lru_cache(maxsize=256)
@@ -174,6 +180,26 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
     return dealt.mapInArrow(_confirm(rule), "a long, b long")
 
 
+def _next_centres(placed: DataFrame, draw: int) -> DataFrame:
+    """The members of divided buckets; in each, one of a group without a centre so far is `picked`, in small ones all."""
+    lot = F.struct(F.xxhash64("doc_id", "band", F.lit(draw)).alias("lot"), "doc_id")
+    had = placed.groupBy("band", "key", "group").agg(F.max("tried").alias("had"), F.min(lot).alias("first"))
+    following = had.where("not had").groupBy("band", "key").agg(F.min("first").alias("next"))
+    return (placed.join(had.drop("first"), ["band", "key", "group"]).join(following, ["band", "key"]).withColumn("waits", ~F.col("had"))
+            .withColumn("picked", F.col("waits") & ((F.col("size") <= SMALL_BUCKET) | (F.col("doc_id") == F.col("next.doc_id"))))
+            .drop("had", "next"))
+
+
+def _all_centres(placed: DataFrame, draw: int) -> DataFrame:
+    """The members of divided buckets; all outside the main group are `picked` in turn, ever more at once."""
+    main = placed.groupBy("band", "key").agg(F.max_by("group", "rank").alias("main"))
+    placed = placed.join(main, ["band", "key"]).withColumn("waits", ~F.col("tried") & (F.col("group") != F.col("main")))
+    waiting = placed.where("waits").groupBy("band", "key").agg(F.count("*").alias("waiting"))
+    lot = F.pmod(F.xxhash64("doc_id", "band", F.lit(draw)), F.lit(1 << 30)) / (1 << 30)
+    return placed.join(waiting, ["band", "key"]).withColumn(
+        "picked", F.col("waits") & (lot * F.col("waiting") < float(FURTHER_CENTRES) ** draw))
+
+
 def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """Group `docs(doc_id, text, ...)` by near duplication.
 
@@ -208,21 +234,17 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
 
     centres = buckets.groupBy("band", "key").agg(F.max("rank").alias("best"))
     members = buckets.join(centres, ["band", "key"]).select(
-        "doc_id", "n", "band", "key", "rank", "best", (F.col("rank") == F.col("best")).alias("tried"))
+        "doc_id", "n", "band", "key", "size", "rank", "best", (F.col("rank") == F.col("best")).alias("tried"))
     first = (members.where(similar("best.n") & ~F.col("tried"))
              .select("doc_id", (-F.col("best.first")).alias("centre")).distinct())
     links = staged(_confirmed(first, texts, rule), "confirmed")
 
-    members, picks = members.drop("best"), FURTHER_CENTRES
+    members, draw, n_links = members.drop("best"), 0, links.count()
     while True:
-        groups = connected_components(links).withColumnRenamed("node", "doc_id")
-        placed = members.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id")).drop("component")
-        main = placed.groupBy("band", "key").agg(F.max_by("group", "rank").alias("main"))
-        placed = placed.join(main, ["band", "key"]).withColumn("waits", ~F.col("tried") & (F.col("group") != F.col("main")))
-        waiting = placed.where("waits").groupBy("band", "key").agg(F.count("*").alias("waiting"))
-        draw = F.pmod(F.xxhash64("doc_id", "band", F.lit(picks)), F.lit(1 << 30)) / (1 << 30)
-        placed = staged(placed.join(waiting, ["band", "key"]).withColumn(
-            "picked", F.col("waits") & (draw * F.col("waiting") < picks)), "divided")
+        draw += 1
+        placed = members.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        placed = placed.withColumn("group", F.coalesce("component", "doc_id")).drop("component")
+        placed = staged(_all_centres(placed, draw) if rule.exhaustive else _next_centres(placed, draw), "divided")
         if placed.isEmpty():
             break
         chosen = placed.where("picked").select(
@@ -232,10 +254,10 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
                         & (~F.col("picked") | (F.col("doc_id") > F.col("centre"))))
                  .select("doc_id", "centre").distinct())
         links = staged(links.union(_confirmed(pairs, texts, rule)), "confirmed")
-        if placed.where("waits and not picked").isEmpty():
+        before, n_links = n_links, links.count()
+        if placed.where("waits and not picked").isEmpty() or not rule.exhaustive and n_links == before:
             break
-        members = placed.select("doc_id", "n", "band", "key", "rank", (F.col("tried") | F.col("picked")).alias("tried"))
-        picks *= FURTHER_CENTRES
+        members = placed.select(*members.columns[:-1], (F.col("tried") | F.col("picked")).alias("tried"))
 
     # Texts that share a doc_id tie their classes together.
     owned = linked.select("doc_id", "set_id").join(classes.select("set_id", "class_id"), "set_id")

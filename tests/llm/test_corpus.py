@@ -4,6 +4,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter
+from dataclasses import replace
 from fractions import Fraction
 from itertools import combinations
 
@@ -258,3 +259,16 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs):
         kept = stage(spark, docs, "")
         assert kept.columns == docs.columns
         assert {10, 11, 14} <= {r.doc_id for r in kept.select("doc_id").collect()}
+
+
+def test_families_in_large_buckets_are_found_with_few_comparisons_and_all_by_an_exhaustive_search(spark):
+    # Made-up families that all share most words, in buckets far larger than those searched in full.
+    rows = [(4 * family + i, " ".join([f"word{w}" for w in range(70)] + [f"own{family}x{w}" for w in range(10)] + [f"last{i}"]))
+            for family in range(60) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    rule = near_dedup.Rule(similarity=Fraction(85, 100), bands=30, rows=1)
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, rule).collect()}
+    assert all(found[i] >= i - i % 4 for i, _ in rows)
+    assert sum(found[i] == i - i % 4 for i, _ in rows) >= 0.9 * len(rows)
+    full = near_dedup.near_duplicates(docs, replace(rule, exhaustive=True)).collect()
+    assert {r.doc_id: r.component_id for r in full} == {i: i - i % 4 for i, _ in rows}
