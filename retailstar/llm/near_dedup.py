@@ -242,9 +242,11 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     members, draw, n_links = members.drop("best"), 0, links.count()
     while True:
         draw += 1
-        placed = members.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        groups = connected_components(links)
+        placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         placed = placed.withColumn("group", F.coalesce("component", "doc_id")).drop("component")
         placed = staged(_all_centres(placed, draw) if rule.exhaustive else _next_centres(placed, draw), "divided")
+        before = n_links
         if placed.isEmpty():
             break
         chosen = placed.where("picked").select(
@@ -254,7 +256,7 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
                         & (~F.col("picked") | (F.col("doc_id") > F.col("centre"))))
                  .select("doc_id", "centre").distinct())
         links = staged(links.union(_confirmed(pairs, texts, rule)), "confirmed")
-        before, n_links = n_links, links.count()
+        n_links = links.count()
         if placed.where("waits and not picked").isEmpty() or not rule.exhaustive and n_links == before:
             break
         members = placed.select(*members.columns[:-1], (F.col("tried") | F.col("picked")).alias("tried"))
@@ -262,8 +264,9 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     # Texts that share a doc_id tie their classes together.
     owned = linked.select("doc_id", "set_id").join(classes.select("set_id", "class_id"), "set_id")
     several = owned.groupBy("doc_id").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).where("a <> b")
-    links = links.union(several.select("a", "b")).union(several.select(F.col("doc_id").alias("a"), "b"))
-    groups = connected_components(links)
+    several = staged(several.select("a", "b").union(several.select(F.col("doc_id").alias("a"), "b")), "tied-classes")
+    if n_links > before or not several.isEmpty():
+        groups = connected_components(links.union(several))
     by_set = (classes.select("set_id", "class_id")
               .join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
               .select("set_id", F.coalesce("component", "class_id").alias("component_id")))
