@@ -342,7 +342,7 @@ def report_store_quarterly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_quarterly_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Define the quarterly view over a stored star and read it back."""
+    """Define the quarterly view over the newest state of a stored star and read it back."""
     wh = stored_star(spark, folder).warehouse
     names = wh.register_tables(prefix=f"wh_{wh.generation}_")
     reports.register_store_quarterly_view(spark, names["fact_sales"], names["dim_product"],

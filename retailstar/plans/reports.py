@@ -144,7 +144,7 @@ def register_store_quarterly_view(spark: SparkSession, fact_table: str, dim_prod
         CREATE OR REPLACE TEMPORARY VIEW {name} AS
         SELECT p.store_id, p.store_name, t.year, t.quarter,
                CAST(SUM(f.sale) AS {REVENUE}) AS total_sales
-        FROM {fact_table} f
+        FROM (SELECT product_id, time_id, SUM(sale) AS sale FROM {fact_table} GROUP BY product_id, time_id) f
         JOIN {dim_product_table} p ON f.product_id = p.product_id
         JOIN {dim_time_table} t ON f.time_id = t.time_id
         GROUP BY p.store_id, p.store_name, t.year, t.quarter""")
@@ -157,11 +157,9 @@ def read_view(spark: SparkSession, name: str = STORE_QUARTERLY_VIEW) -> DataFram
 
 def revaluation_gap(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Per product: stored sales against the same units at today's dimension price."""
-    joined = fact.select("product_id", "quantity", "sale").join(
-        dim_product.select("product_id", "product_price"), "product_id")
-    agg = joined.groupBy("product_id").agg(
-        _sum(F.col("sale")).alias("stored_sales"),
-        _sum(F.col("quantity") * F.col("product_price"), VALUED).alias("revalued_sales"))
+    sums = fact.groupBy("product_id").agg(_sum(F.col("sale")).alias("stored_sales"), _sum(F.col("quantity"), "bigint").alias("units"))
+    agg = sums.join(dim_product.select("product_id", "product_price"), "product_id").select(
+        "product_id", "stored_sales", (F.col("units") * F.col("product_price")).cast(VALUED).alias("revalued_sales"))
     return (agg.withColumn("gap", (F.col("revalued_sales") - F.col("stored_sales"))
                            .cast("decimal(32,2)"))
             .where(F.col("gap") != 0))
@@ -169,12 +167,11 @@ def revaluation_gap(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 def daily_store_revenue(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Facts, units and revenue per store and day of the sale's own order date."""
-    joined = fact.select("product_id", "order_date", "quantity", "sale").join(
-        dim_product.select("product_id", "store_id"), "product_id")
-    return (joined.groupBy("store_id", F.to_date("order_date").alias("order_day"))
-            .agg(F.count(F.lit(1)).alias("facts"),
-                 _sum(F.col("quantity"), "bigint").alias("units"),
-                 _sum(F.col("sale")).alias("revenue")))
+    daily = fact.groupBy("product_id", F.to_date("order_date").alias("order_day")).agg(
+        F.count(F.lit(1)).alias("facts"), _sum(F.col("quantity"), "bigint").alias("units"), _sum(F.col("sale")).alias("revenue"))
+    return (daily.join(dim_product.select("product_id", "store_id"), "product_id").groupBy("store_id", "order_day")
+            .agg(_sum(F.col("facts"), "bigint").alias("facts"), _sum(F.col("units"), "bigint").alias("units"),
+                 _sum(F.col("revenue")).alias("revenue")))
 
 
 def approx_distinct_customers_per_store(sj: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -268,6 +268,10 @@ class Warehouse:
         self._renew_views(self.parts())
         return names
 
+    def refresh_views(self) -> None:
+        """Show loads by other applications in this process's views too; its own loads do so themselves."""
+        self._renew_views(self.parts())
+
     def _renew_views(self, parts: list[Part]) -> None:
         """Point this process's views at the live parts, all of one state."""
         for view, name in self._views.get(self.root, {}).items():

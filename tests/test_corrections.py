@@ -104,3 +104,15 @@ def test_order_ranges_leave_out_wide_gaps(spark):
     near = ids.where("order_id < 20000")
     assert order_ranges(near, 3, 10_049, most=2) == [(3, 3), (10_000, 10_049)]
     assert order_ranges(near, 3, 10_049, most=1) == [(3, 10_049)]
+
+
+def test_views_show_loads_of_other_applications_once_refreshed(spark, tmp_path):
+    wh = Warehouse.open(spark, str(tmp_path / "wh"))
+    wh.load_batch(delivery(spark, "a", line("1")), *masters(spark), batch_id=-1)
+    names = wh.register_tables(prefix="shared_")
+    views = Warehouse._views.pop(wh.root)  # as if another application loaded the next batch
+    wh.load_batch(delivery(spark, "b", line("2")), *masters(spark), batch_id=-2)
+    Warehouse._views[wh.root] = views
+    assert spark.table(names["fact_sales"]).count() == 1
+    wh.refresh_views()
+    assert spark.table(names["fact_sales"]).count() == 2

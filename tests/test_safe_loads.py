@@ -84,10 +84,11 @@ def test_view_and_live_report_include_every_load(spark, tmp_path):
 
 def test_a_file_delivered_again_adds_no_lines_to_the_line_stream(spark, tmp_path):
     landing, out, progress = (str(tmp_path / x) for x in ("in", "out", "progress"))
-    for day, name in enumerate(("first", "again")):
-        land(delivery(spark, "a", line("1"), line("2")), landing, name, day)
+    orders = [line(str(i)) for i in range(1, 20)]
+    for day, (name, lines) in enumerate((("first", orders[:10]), ("again", orders[:10]), ("longer", orders))):
+        land(delivery(spark, "a", *lines), landing, name, day)
         live.stream_transaction_lines(spark, landing, out, progress).awaitTermination()
-    assert spark.read.parquet(out).count() == 2
+    assert sorted(r.src_line for r in spark.read.parquet(out).collect()) == list(range(1, 20))
 
 
 def test_a_line_that_validation_lost_unbalances_the_audit(spark):
