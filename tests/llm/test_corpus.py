@@ -245,6 +245,40 @@ def test_passages_are_found_inside_longer_lines(spark):
     assert len({r.passage_id for r in found}) == 1
 
 
+def test_no_passage_is_removed_from_every_document(spark):
+    # Made-up texts: documents 1 and 2 have a similar line; only 25 words that differ there stand in document 5 too.
+    line, run = [f"l{i}" for i in range(300)], [f"r{i}" for i in range(25)]
+    rows = [(1, " ".join(line)), (2, " ".join(line[:150] + run + line[175:])), (5, " ".join([*(f"x{i}" for i in range(30)), *run])),
+            (None, " ".join(f"n{i}" for i in range(30))), (None, " ".join(f"n{i}" for i in range(30))),
+            (7, " ".join(f"n{i}" for i in range(30))), (8, " ".join(f"m{i}" for i in range(30))), (8, " ".join(f"m{i}" for i in range(30)))]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((str(r.doc_id), r.keep_doc_id, r.removed) for r in found.collect()) == [
+        ("1", 1, False), ("2", 1, True), ("7", 7, False), ("None", 7, True)]
+
+
+def test_equal_runs_match_a_plain_search(spark):
+    # Made-up texts from few words, so that runs repeat within and across texts and overlap.
+    draw, size = np.random.default_rng(5), 8
+    phrases = [[f"w{i}" for i in draw.integers(0, 40, 14)] for _ in range(12)]
+    texts = {i: [w for p in draw.integers(0, 12, 5) for w in [*phrases[p][draw.integers(0, 5):], f"u{i}é{p}"]] for i in range(40)}
+    texts[40] = texts[3]
+    rows = [(i, i, " ".join(text), [(0, len(" ".join(text[:9])))] if i % 7 == 1 else None) for i, text in texts.items()]
+    found = passages.repeated_runs(spark.createDataFrame(
+        rows, "doc_id long, text_id long, text string, gone array<struct<start: long, end: long>>"), size).where("removed").collect()
+    seen, expected = set(), set()
+    for i, text in texts.items():
+        for at in range(9 if i % 7 == 1 else 0, len(text) - size + 1):
+            run = tuple(text[at:at + size])
+            if run in seen:
+                expected |= {(i, w) for w in range(at, at + size)}
+            seen.add(run)
+    removed = set()
+    for r in found:
+        before = len(rows[r.doc_id][2][:r.start].split())
+        removed |= {(r.doc_id, before + w) for w in range(len(rows[r.doc_id][2][r.start:r.end].split()))}
+    assert removed == expected and len(expected) > 500
+
+
 def test_empty_tables_give_empty_results(spark, docs, path):
     none = docs.limit(0)
     for result in (exact_dedup.exact_copies(none), near_dedup.near_duplicates(none), packing.pack_documents(none, path),
