@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from retailstar.llm.hashing import runs, words
 from retailstar.llm.near_dedup import Rule, near_duplicates
-from retailstar.llm.staging import staged
+from retailstar.llm.staging import settled, staged
 
 #: Tuned for recall: a pair at 0.8 shares no bucket once in 4,000 times.
 PARAGRAPH_RULE = Rule(similarity=Fraction(4, 5), bands=16, rows=4)
@@ -122,7 +122,7 @@ def repeated_runs(texts: DataFrame, least_words: int) -> DataFrame:
     Runs that touch one of the `gone` spans(start, end) of their text do not count.
     Returns the columns of `shared_passages`. Every word of a removed run stays at an earlier place.
     """
-    found = staged(_repeated_runs(texts, least_words), "runs")
+    found = settled(lambda: _repeated_runs(texts, least_words), "runs")
     place = _place("at")
     first = (found.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
              .select("key", "first"))
@@ -164,7 +164,7 @@ def shared_passages(docs: DataFrame, least_words: int = 20, rule: Rule = PARAGRA
     gives none, and other columns are ignored.
     """
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("text_id"), "text")
-    similar = staged(similar_paragraphs(texts, least_words, rule), "similar-paragraphs")
+    similar = settled(lambda: similar_paragraphs(texts, least_words, rule), "similar-paragraphs")
     gone = similar.where("removed").groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("gone"))
-    rest = staged(texts.join(gone.hint("merge"), "text_id", "left"), "remaining-texts")
-    return similar.union(repeated_runs(rest, least_words))
+    rest = texts.join(gone.hint("merge"), "text_id", "left")
+    return similar.union(settled(lambda: repeated_runs(staged(rest, "remaining-texts"), least_words), "equal-runs"))
