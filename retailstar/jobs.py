@@ -379,6 +379,10 @@ def late_lines_by_store(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.late_lines_by_store(star.warehouse.fact_sales(lineage=True), star.dim_product)
 
 
+def returns_without_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.returns_without_purchase(stored_star(spark, folder).fact_sales)
+
+
 REPORTS = {
     "report_top_product_months": lambda sj, star: reports.top_product_months(sj, REPORT_YEAR),
     "report_store_quarter": lambda sj, star: reports.store_quarter(sj, REPORT_YEAR),

@@ -1,4 +1,4 @@
-"""Analyses of loaded sales: customer cohorts, products bought together, and late tills."""
+"""Analyses of loaded sales: customer cohorts, products bought together, late tills, and returns without a purchase."""
 
 from __future__ import annotations
 
@@ -52,3 +52,28 @@ def late_lines_by_store(facts: DataFrame, dim_product: DataFrame) -> DataFrame:
         F.count_if(late).alias("late_lines"), F.count("*").alias("lines"))
     return (counts.join(dim_product.select("product_id", "store_id"), "product_id").groupBy("store_id", "arrival_month")
             .agg(F.sum("late_lines").alias("late_lines"), F.sum("lines").alias("lines")).where("late_lines > 0"))
+
+
+def returns_without_purchase(facts: DataFrame) -> DataFrame:
+    """Returns of more units than the customer had bought and kept of the product, in order of sale.
+
+    The units held never fall below 0, so they are the running total of quantities less the
+    lowest running total so far. Both are taken within each month and then over the months,
+    so a customer number and product with very many sales are spread over several tasks.
+    """
+    key, month = ["customer_id", "product_id"], ["customer_id", "product_id", "month"]
+    order = Window.partitionBy(*month).orderBy("order_date", "order_id")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    lines = (facts.withColumn("month", F.trunc("order_date", "month"))
+             .withColumn("total", F.sum("quantity").over(order)).withColumn("low", F.min("total").over(earlier)))
+    before = Window.partitionBy(*key).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = (lines.groupBy(*month).agg(F.sum("quantity").alias("month_total"), F.min("total").alias("month_low"))
+              .withColumn("start", F.coalesce(F.sum("month_total").over(before), F.lit(0)))
+              .withColumn("start_low", F.min(F.col("start") + F.col("month_low")).over(before))
+              .select(*month, "start", "start_low"))
+    lowest = F.least(F.lit(0), "start_low", F.col("start") + F.col("low"))  # nulls, where nothing came before, do not count
+    held = F.col("start") + F.col("total") - F.col("quantity") - lowest
+    return (lines.where("quantity < 0").join(months, month)
+            .select("order_id", *key, "order_date", (-F.col("quantity").cast("bigint")).alias("returned"), held.alias("held"), "sale")
+            .withColumn("unbacked", F.col("returned") - F.col("held")).where("unbacked > 0")
+            .select("order_id", *key, "order_date", "returned", "held", "unbacked", "sale"))

@@ -446,3 +446,16 @@ SELECT p.store_id, CAST(date_trunc('month', f.arrived_at) AS DATE) AS arrival_mo
     count(*) FILTER (WHERE f.arrived_at > f.order_date + INTERVAL 30 DAY) AS late_lines, count(*) AS lines
 FROM facts f JOIN dim_product p ON f.product_id = p.product_id GROUP BY ALL HAVING late_lines > 0
 """
+
+RETURNS_WITHOUT_PURCHASE_SQL = STAR_STEPS + """
+, past AS (
+    SELECT *, list(quantity) OVER (PARTITION BY customer_id, product_id ORDER BY order_date, order_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier FROM facts
+), stock AS (
+    SELECT *, CAST(-quantity AS BIGINT) AS returned,
+        CAST(list_reduce(list_prepend(0, coalesce(earlier, [])), lambda held, moved: greatest(held + moved, 0)) AS BIGINT) AS held
+    FROM past WHERE quantity < 0
+)
+SELECT order_id, customer_id, product_id, order_date, returned, held, returned - held AS unbacked, sale
+FROM stock WHERE returned > held
+"""

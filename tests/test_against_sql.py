@@ -45,6 +45,7 @@ CASES = [
     ("customer_cohorts", sql.CUSTOMER_COHORTS_SQL, False),
     ("products_bought_together", sql.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
     ("late_lines_by_store", sql.LATE_LINES_BY_STORE_SQL, False),
+    ("returns_without_purchase", sql.RETURNS_WITHOUT_PURCHASE_SQL, False),
 ]
 
 
