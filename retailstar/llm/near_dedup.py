@@ -151,33 +151,35 @@ def _confirm(rule: Rule):
         at, centres = None, []
         for batch in batches:
             links = []
-            keys = zip(*(c.to_pylist() for c in batch.columns[:4]), strict=True)
-            for (centre, part, role, doc_id), found in zip(keys, _sets(batch["text"], rule.shingle_words), strict=True):
+            keys = zip(*(c.to_pylist() for c in batch.columns[:5]), strict=True)
+            for (centre, part, role, doc_id, group), found in zip(keys, _sets(batch["text"], rule.shingle_words), strict=True):
                 if at != (centre, part):
                     at, centres = (centre, part), []
                 if role == 0:
-                    centres.append(found.copy())
+                    centres.append((found.copy(), group))
                     continue
-                for other in centres:
+                for other, centre_group in centres:
                     both = overlap(found, other)
                     if both and down * both >= up * (len(found) + len(other) - both):
-                        links.append((doc_id, centre))
+                        links.append((doc_id, centre, group, centre_group))
                         break
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in range(4)],
+                                             ["a", "b", "a_group", "b_group"])
     return confirm
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
-    """The links among pairs(doc_id, centre) that hold on full shingle sets."""
+    """The links a, b among pairs(doc_id, group, centre, centre_group) that hold on full shingle sets, with both groups."""
     part = F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD))
-    sizes = pairs.groupBy("centre").agg(F.ceil(F.count("*") / SPREAD).alias("parts"))
-    members = pairs.join(sizes, "centre").select(
-        "doc_id", "centre", (part % F.col("parts")).alias("part"), F.lit(1).alias("role"))
+    sizes = pairs.groupBy("centre", "centre_group").agg(F.ceil(F.count("*") / SPREAD).alias("parts"))
+    members = pairs.join(sizes.drop("centre_group"), "centre").select(
+        "doc_id", "centre", (part % F.col("parts")).alias("part"), F.lit(1).alias("role"), "group")
     centres = sizes.select(F.col("centre").alias("doc_id"), "centre", F.explode(
-        F.sequence(F.lit(0).cast("long"), F.least(F.col("parts"), F.lit(SPREAD)) - 1)).alias("part"), F.lit(0).alias("role"))
-    dealt = (members.union(centres).join(texts, "doc_id").select("centre", "part", "role", "doc_id", "text")
+        F.sequence(F.lit(0).cast("long"), F.least(F.col("parts"), F.lit(SPREAD)) - 1)).alias("part"), F.lit(0).alias("role"),
+        F.col("centre_group").alias("group"))
+    dealt = (members.union(centres).join(texts, "doc_id").select("centre", "part", "role", "doc_id", "group", "text")
              .repartition("centre", "part").sortWithinPartitions("centre", "part", "role"))
-    return dealt.mapInArrow(_confirm(rule), "a long, b long")
+    return dealt.mapInArrow(_confirm(rule), "a long, b long, a_group long, b_group long")
 
 
 def _next_centres(placed: DataFrame, draw: int) -> DataFrame:
@@ -236,36 +238,44 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     members = buckets.join(centres, ["band", "key"]).select(
         "doc_id", "n", "band", "key", "size", "rank", "best", (F.col("rank") == F.col("best")).alias("tried"))
     first = (members.where(similar("best.n") & ~F.col("tried"))
-             .select("doc_id", (-F.col("best.first")).alias("centre")).distinct())
-    links = staged(_confirmed(first, texts, rule), "confirmed")
+             .select("doc_id", F.col("doc_id").alias("group"), (-F.col("best.first")).alias("centre")).distinct())
+    links = staged(_confirmed(first.withColumn("centre_group", F.col("centre")), texts, rule), "confirmed").select("a", "b")
 
-    members, draw, n_links = members.drop("best"), 0, links.count()
+    groups = staged(connected_components(links), "groups")
+    members = (members.drop("best").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .withColumn("group", F.coalesce("component", "doc_id")).drop("component"))
+    draw, grown = 0, False
     while True:
         draw += 1
-        groups = connected_components(links)
-        placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        placed = placed.withColumn("group", F.coalesce("component", "doc_id")).drop("component")
-        placed = staged(_all_centres(placed, draw) if rule.exhaustive else _next_centres(placed, draw), "divided")
-        before = n_links
-        if placed.isEmpty():
+        placed = staged(_all_centres(members, draw) if rule.exhaustive else _next_centres(members, draw), "divided")
+        n_placed, n_waiting = placed.agg(F.count("*"), F.count_if(F.expr("waits and not picked"))).first()
+        if not n_placed:
             break
         chosen = placed.where("picked").select(
             "band", "key", F.col("doc_id").alias("centre"), F.col("n").alias("centre_n"), F.col("group").alias("centre_group"))
         pairs = (placed.where("not tried").join(chosen, ["band", "key"])
                  .where(similar("centre_n") & (F.col("group") != F.col("centre_group"))
                         & (~F.col("picked") | (F.col("doc_id") > F.col("centre"))))
-                 .select("doc_id", "centre").distinct())
-        links = staged(links.union(_confirmed(pairs, texts, rule)), "confirmed")
-        n_links = links.count()
-        if placed.where("waits and not picked").isEmpty() or not rule.exhaustive and n_links == before:
+                 .select("doc_id", "group", "centre", "centre_group").distinct())
+        found = staged(_confirmed(pairs, texts, rule), "confirmed")
+        any_found = not found.isEmpty()
+        if any_found:
+            links, grown = links.union(found.select("a", "b")), True
+        if not n_waiting or not rule.exhaustive and not any_found:
             break
-        members = placed.select(*members.columns[:-1], (F.col("tried") | F.col("picked")).alias("tried"))
+        # Groups take the name of one they are now linked with. Chains of links may leave one group with
+        # several names, which costs comparisons but loses none; the components at the end are exact.
+        renamed = (found.groupBy(F.greatest("a_group", "b_group").alias("group"))
+                   .agg(F.min(F.least("a_group", "b_group")).alias("joined")))
+        members = placed.join(renamed, "group", "left").select(
+            "doc_id", "n", "band", "key", "size", "rank", (F.col("tried") | F.col("picked")).alias("tried"),
+            F.coalesce("joined", "group").alias("group"))
 
     # Texts that share a doc_id tie their classes together.
     owned = linked.select("doc_id", "set_id").join(classes.select("set_id", "class_id"), "set_id")
     several = owned.groupBy("doc_id").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).where("a <> b")
     several = staged(several.select("a", "b").union(several.select(F.col("doc_id").alias("a"), "b")), "tied-classes")
-    if n_links > before or not several.isEmpty():
+    if grown or not several.isEmpty():
         groups = connected_components(links.union(several))
     by_set = (classes.select("set_id", "class_id")
               .join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
