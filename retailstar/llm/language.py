@@ -94,30 +94,31 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(total[used])], ["lang", "trigram", "n"])
 
 
-def train(labelled: DataFrame, sample_texts: int = 5_000, most_languages: int = 200) -> LanguageModel:
+def train(labelled: DataFrame, sample_texts: int = 5_000) -> LanguageModel:
     """Learn trigram probabilities from `labelled(text, lang, ...)`; rows without either are ignored.
 
     Each language is learned from about `sample_texts` different texts spread over the
     whole table, or all if it has fewer: a bound that keeps training short on any corpus
-    and leaves out no rare language. The model has a column for each of the
-    `most_languages` most frequent labels that have a text with letters.
+    and leaves out no rare language. The model has a column of 256 KB for each label
+    that has a text with letters.
     """
     rows = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = (rows.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
-             .orderBy(F.desc("n"), "lang").limit(most_languages).collect())
+    sizes = (rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+             .collect())
     languages = tuple(sorted(r["lang"] for r in sizes))
     if languages:
         drawn = {r["lang"]: min(1 << 40, (sample_texts << 40) // max(1, r["texts"])) for r in sizes}
         below = F.create_map(*[F.lit(x) for item in drawn.items() for x in item])[F.col("lang")]
         rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < below).distinct()
-    counts = np.zeros((CLASSES, len(languages)))
+    counts = np.zeros((CLASSES, len(languages)), dtype=np.float32)
     sums = (rows.mapInArrow(_count, "lang string, trigram long, n long").groupBy("lang", "trigram").agg(F.sum("n").alias("n")).toArrow()
             if languages else pa.table({"lang": [], "trigram": [], "n": []}))
     place = {lang: i for i, lang in enumerate(languages)}
     columns = np.array([place[x] for x in sums["lang"].to_pylist()], dtype=np.int64)
     counts[sums["trigram"].to_numpy().astype(np.int64), columns] = sums["n"].to_numpy()
-    smoothed = counts + 0.1
-    return LanguageModel(languages, (smoothed / smoothed.sum(axis=0)).astype(np.float32))
+    counts += np.float32(0.1)
+    counts /= counts.sum(axis=0, dtype=np.float64).astype(np.float32)
+    return LanguageModel(languages, counts)
 
 
 def identify(docs: DataFrame, model: LanguageModel, penalty: float = 10.0) -> DataFrame:

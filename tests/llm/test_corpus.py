@@ -210,7 +210,7 @@ def test_texts_with_letters_stay_when_no_row_has_a_language_label(spark, docs):
 
 
 def test_licences_are_found_whole_and_in_part(spark):
-    mit = LICENCE_TEMPLATES["MIT"]
+    mit, = LICENCE_TEMPLATES["MIT"]
     rows = [(1, f"é intro. {mit} More."), (2, mit.replace("free of charge, ", "").replace("merge", "blend")),
             (3, "A licence to merge and publish is nothing new."), (4, None), (5, "Released under the MIT License. " * 2)]
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string"), LICENCE_TEMPLATES).collect()
@@ -222,11 +222,44 @@ def test_licences_are_found_whole_and_in_part(spark):
 def test_each_licence_is_told_from_those_that_share_its_words():
     index = licences.LicenceIndex(LICENCE_TEMPLATES)
     assert {f"CC-BY{x}-4.0" for x in ("", "-SA", "-NC", "-ND", "-NC-SA", "-NC-ND")} <= set(LICENCE_TEMPLATES)
-    for name, text in LICENCE_TEMPLATES.items():
+    for name, (text, *_) in LICENCE_TEMPLATES.items():
         found = index.matches(f"Some words before. {text} Some words after.", 0.8)
         assert [(licence, coverage) for licence, coverage, _, _ in found] == [(name, 1.0)]
 
 
+def test_licences_with_other_names_or_versions_are_not_taken_for_known_ones():
+    index = licences.LicenceIndex(LICENCE_TEMPLATES)
+    for text, names in {
+        "Released under the BSD License.": ["BSD notice"], "Released under the XYZ License.": [],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0 notice"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0 notice"],
+        "This work is licensed under the GNU General Public License, version 7.": [],
+        "Licensed under the Apache License, Version 1.1.": ["Apache-1.1 notice"],
+        "Licensed under CC BY 3.0.": ["CC-BY-3.0"], "Licensed under CC BY 7.0.": [],
+    }.items():
+        assert [name for name, *_ in index.matches(f"Before it. {text} After it.", 0.8)] == names, text
+
+
+def test_licences_are_found_in_comment_frames_and_around_added_words():
+    index = licences.LicenceIndex(LICENCE_TEMPLATES)
+    bsd = LICENCE_TEMPLATES["BSD-3-Clause"][0].split()
+    framed = "".join(f"/*{' ' * 300}{word}{'*' * 300}/\n" for word in bsd)
+    (name, coverage, start, end), = index.matches(framed, 0.8)
+    assert (name, coverage, start) == ("BSD-3-Clause", 1.0, framed.index("Redistribution")) and end > 600 * len(bsd)
+    added = " ".join([*bsd[:100], *(f"added{i}" for i in range(60)), *bsd[100:]])
+    (name, coverage, start, end), = index.matches(added, 0.8)
+    assert name == "BSD-3-Clause" and coverage > 0.97 and (start, end) == (0, len(added) - 1)
+
+
+def test_every_language_label_is_learned(spark):
+    # Made-up languages: each has a word of its own.
+    own = ["".join(chr(97 + i // 26 ** k % 26) * 2 for k in range(3)) for i in range(250)]
+    rows = [(f"l{i}", f"{word} {word}") for i, word in enumerate(own)]
+    model = language.train(spark.createDataFrame(rows, "lang string, text string"))
+    assert len(model.languages) == 250
+    assert all(model.mixture(text)[0][0] == lang for lang, text in rows)
+
+
 def test_shared_passages_stay_in_one_document(spark):
     passage = " ".join(f"p{i}" for i in range(60))
     rows = [(1, "short\n" + passage), (2, passage + "\nshort"), (3, passage.replace("p30", "q")), (4, "short\n" + BASE), (5, None)]
