@@ -339,3 +339,13 @@ def test_families_in_large_buckets_are_found_with_few_comparisons_and_all_by_an_
     assert sum(found[i] == i - i % 4 for i, _ in rows) >= 0.9 * len(rows)
     full = near_dedup.near_duplicates(docs, replace(rule, exhaustive=True)).collect()
     assert {r.doc_id: r.component_id for r in full} == {i: i - i % 4 for i, _ in rows}
+
+
+def test_families_in_large_buckets_are_whole(spark):
+    # Made-up families that all share most words; most of their members are never a bucket's centre.
+    rows = [(4 * family + i, " ".join([f"word{w}" for w in range(70)] + [f"own{family}x{w}" for w in range(10)] + [f"last{i}"]))
+            for family in range(150) for i in range(4 if family % 10 == 0 else 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    rule = near_dedup.Rule(similarity=Fraction(85, 100), bands=8, rows=1)
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, rule).collect()}
+    assert found == {i: i - i % 4 for i, _ in rows}
