@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +43,13 @@ def test_full_load_matches_sql(spark, inputs, data_dir, tmp_path):
     assert audit["lines"] == audit["ignored"] + audit["rejected"] + audit["loaded"]
 
 
+def test_stored_tables_are_packed_tightly(spark, inputs, tmp_path):
+    wh = full_star(spark, inputs, tmp_path, "packed")
+    files = list((tmp_path / "packed").glob("gen=*/*/part=*/*.parquet"))
+    assert {f.parent.parent.name for f in files} == {p.table for p in wh.parts()}
+    assert {pq.read_metadata(f).row_group(0).column(0).compression for f in files if pq.read_metadata(f).num_row_groups} == {"ZSTD"}
+
+
 def test_incremental_replay_and_reset(spark, inputs, tmp_path):
     full = star_of(full_star(spark, inputs, tmp_path, "full"))
     wh = Warehouse.open(spark, str(tmp_path / "inc"))
