@@ -86,6 +86,15 @@ def test_near_duplicates_match_all_pairs(docs):
             assert row.kept == (row.doc_id == row.component_id)
 
 
+def test_documents_that_are_just_similar_enough_share_a_bucket():
+    rule, n = near_dedup.Rule(), 5000
+    drawn = np.random.default_rng(1).integers(0, 1 << 64, size=(n, 100), dtype=np.uint64)
+    # Pairs of sets with 80 of 100 shingles in common, 10 more in either.
+    one, two = (near_dedup.band_keys(np.repeat(np.arange(n), 90), np.sort(part, axis=1).ravel(), rule.bands, rule.rows)
+                for part in (drawn[:, :90], np.delete(drawn, np.s_[80:90], axis=1)))
+    assert np.count_nonzero(~(one == two).any(axis=1)) <= 2
+
+
 def test_groups_are_whole_where_many_unlike_documents_share_buckets(spark):
     # Made-up families: all share most words, but only members of one family are similar enough.
     rows = [(3 * family + i, " ".join([f"word{w}" for w in range(70)] + [f"own{family}x{w}" for w in range(10)] + [f"last{i}"]))
