@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from retailstar.operators.joins import ROW_BYTES, byte_size, lookup_join
-from retailstar.operators.latest import latest_per_key
+from retailstar.operators.latest import latest_candidates, latest_per_key
 from retailstar.operators.sketches import merge_heavy_hitters
 
 
@@ -30,6 +30,16 @@ def test_latest_per_key(spark):
     assert got == {1: "b", 2: "x"}
 
 
+def test_only_rows_of_the_latest_arrival_are_compared(spark):
+    # Two files land at once, and hold lines of the same key.
+    df = spark.createDataFrame([(1, 5, "a", 1), (1, 9, "b", 1), (1, 9, "a", 7), (2, None, "a", 2), (None, 9, "a", 3)],
+                               "k long, at int, file string, line int")
+    order = ["at", "file", "line"]
+    found = latest_candidates(df, "k", order)
+    assert sorted((r.k, r.file, r.line) for r in found.collect()) == [(1, "a", 7), (1, "b", 1), (2, "a", 2)]
+    assert sorted((r.k, r.file) for r in latest_per_key(found, "k", order, ["file"]).collect()) == [(1, "b"), (2, "a")]
+
+
 def test_heavy_hitters_within_bound(spark):
     # A stream of three batches: one item holds about a tenth, a long tail holds the rest.
     batches = []
