@@ -1,5 +1,6 @@
 """Integrity rules, reports and master files on a few rows made up for the tests, with results worked out by hand."""
 
+import re
 from datetime import datetime
 from decimal import Decimal
 from types import SimpleNamespace
@@ -75,6 +76,18 @@ def test_reports(star):
         ("South", "Clay", "Mug", 2019, 10.0)]
 
 
+def shuffle_keys(df):
+    """The columns by which a query's rows are dealt to tasks."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return {name for keys in re.findall(r"hashpartitioning\(([^)]*)\)", plan) for name in re.findall(r"(\w+)#", keys)}
+
+
+def test_daily_revenue_shuffles_only_its_own_sums(star):
+    daily = reports.daily_store_revenue(star.fact_sales, star.dim_product)
+    assert sorted((r.store_id, r.facts, r.units, float(r.revenue)) for r in daily.collect()) == [(100, 2, 4, 8.5), (200, 2, 1, 5.0)]
+    assert shuffle_keys(daily) and "product_id" not in shuffle_keys(daily)
+
+
 def test_returns_never_borrow_from_later_purchases(spark):
     moves = [(1, 2), (1, -3), (1, 4), (2, -1), (2, -4), (4, 5), (4, -5), (5, -2)]  # month and quantity
     facts = [fact(i, 1, 1, quantity, "0.00", when=datetime(2019, month, i + 1)) for i, (month, quantity) in enumerate(moves)]
