@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailstar.operators.joins import lookup_join
+
 
 def customer_cohorts(facts: DataFrame, dim_time: DataFrame) -> DataFrame:
     """How many customers of each first-purchase month buy in later months, and for how much.
 
-    Returns do not count. Sales are summed per customer and time key before they
-    are joined, so what follows grows with customers times months.
+    Returns do not count. Months are looked up where the sales lie, which are then summed
+    per customer and month, so what is shuffled grows with customers times months.
     """
     months = dim_time.select("time_id", F.make_date("year", "month", F.lit(1)).alias("month"))
-    bought = (facts.where("quantity > 0").groupBy("customer_id", "time_id").agg(F.sum("sale").alias("revenue"))
-              .join(months, "time_id").groupBy("customer_id", "month").agg(F.sum("revenue").alias("revenue")))
+    sales = facts.where("quantity > 0").select("customer_id", "time_id", "sale")
+    bought = lookup_join(sales, months, "time_id", "inner").groupBy("customer_id", "month").agg(F.sum("sale").alias("revenue"))
     first = F.min("month").over(Window.partitionBy("customer_id"))
     since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
     return (bought.withColumn("cohort_month", first)

@@ -88,6 +88,12 @@ def test_daily_revenue_shuffles_only_its_own_sums(star):
     assert shuffle_keys(daily) and "product_id" not in shuffle_keys(daily)
 
 
+def test_cohorts_shuffle_no_single_days(star):
+    cohorts = analysis.customer_cohorts(star.fact_sales, star.dim_time)
+    assert sorted((r.months_since, r.customers, float(r.revenue)) for r in cohorts.collect()) == [(0, 1, 6.0), (6, 1, 12.5)]
+    assert shuffle_keys(cohorts) and "time_id" not in shuffle_keys(cohorts)
+
+
 def test_returns_never_borrow_from_later_purchases(spark):
     moves = [(1, 2), (1, -3), (1, 4), (2, -1), (2, -4), (4, 5), (4, -5), (5, -2)]  # month and quantity
     facts = [fact(i, 1, 1, quantity, "0.00", when=datetime(2019, month, i + 1)) for i, (month, quantity) in enumerate(moves)]
