@@ -31,8 +31,8 @@ def products_bought_together(facts: DataFrame, dim_time: DataFrame) -> DataFrame
     pairs that share a basket are formed.
     """
     days = dim_time.select("time_id", F.to_date("order_date").alias("day"))
-    items = (facts.where("quantity > 0").select("customer_id", "time_id", "product_id").distinct()
-             .join(days, "time_id").select("customer_id", "day", "product_id").distinct().checkpoint())
+    sales = facts.where("quantity > 0").select("customer_id", "time_id", "product_id")
+    items = lookup_join(sales, days, "time_id", "inner").select("customer_id", "day", "product_id").distinct().checkpoint()
     total = items.select("customer_id", "day").distinct().count()
     each = items.groupBy("product_id").agg(F.count("*").cast("double").alias("baskets"))
     left, right = (items.withColumnRenamed("product_id", name) for name in ("product_a", "product_b"))
