@@ -62,7 +62,11 @@ def returns_without_purchase(facts: DataFrame) -> DataFrame:
     The units held never fall below 0, so they are the running total of quantities less the
     lowest running total so far. Both are taken within each month and then over the months,
     so a customer number and product with very many sales are spread over several tasks.
+    Sales of products that the customer never returned take no part.
     """
+    returned = facts.where("quantity < 0").select("customer_id", F.col("product_id").alias("returned_product")).distinct()
+    facts = lookup_join(facts, returned, "customer_id", "inner",
+                        condition=lambda: F.col("product_id") == F.col("returned_product")).drop("returned_product")
     key, month = ["customer_id", "product_id"], ["customer_id", "product_id", "month"]
     order = Window.partitionBy(*month).orderBy("order_date", "order_id")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)

@@ -103,6 +103,12 @@ def test_returns_never_borrow_from_later_purchases(spark):
         (1, 3, 2, 1), (4, 4, 3, 1), (7, 2, 0, 2), (90, 1, 0, 1)]
 
 
+def test_only_sales_of_returned_products_are_put_in_order(star):
+    returns = analysis.returns_without_purchase(star.fact_sales)
+    assert [(r.order_id, r.held, r.unbacked) for r in returns.collect()] == [(4, 0, 1)]
+    assert "returned_product" in returns._jdf.queryExecution().executedPlan().toString()
+
+
 def test_master_files(spark, tmp_path):
     (tmp_path / "products.csv").write_text(
         'product_id,product_name,product_price,supplier_id,supplier_name,store_id,store_name\n7,"Tea, green",$2.50,x,Leaf,100,North\n')
