@@ -103,9 +103,9 @@ def test_returns_never_borrow_from_later_purchases(spark):
         (1, 3, 2, 1), (4, 4, 3, 1), (7, 2, 0, 2), (90, 1, 0, 1)]
 
 
-def test_only_sales_of_returned_products_are_put_in_order(star):
-    returns = analysis.returns_without_purchase(star.fact_sales)
-    assert [(r.order_id, r.held, r.unbacked) for r in returns.collect()] == [(4, 0, 1)]
+def test_only_sales_of_returned_products_are_put_in_order(spark, star):
+    returns = analysis.returns_without_purchase(star.fact_sales.union(spark.createDataFrame([fact(5, 1, 1, -9, "-18.00")], FACT)))
+    assert [(r.order_id, r.held, r.unbacked) for r in returns.collect()] == [(5, 4, 5)]
     assert "returned_product" in returns._jdf.queryExecution().executedPlan().toString()
 
 
